@@ -310,12 +310,14 @@ def _icon_values(root: Node, icon: str, want: str):
 
 # -- Arrow batch entry points ----------------------------------------------
 RESULT_SCHEMA = (
-    "page_id long, has_marker boolean, empty_marker boolean, blocked_texts array<string>, "
+    "page_id long, profile string, search string, partition_id string, page_no int, url string, "
+    "has_marker boolean, empty_marker boolean, blocked_texts array<string>, "
     "count_texts array<string>, link_urls array<string>, next_url string"
 )
 
 DETAIL_SCHEMA = (
-    "page_id long, accepted boolean, reject_reason string, name array<string>, "
+    "page_id long, profile string, search string, partition_id string, url string, "
+    "accepted boolean, reject_reason string, name array<string>, "
     "street array<string>, postcode array<string>, city array<string>, "
     "phone_labels array<string>, phone_numbers array<string>, phones array<string>, "
     "faxes array<string>, mobiles array<string>, websites array<string>, emails array<string>, "
@@ -326,7 +328,7 @@ DETAIL_SCHEMA = (
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
-    types = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string(),
+    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string(),
              "array<string>": pa.list_(pa.string())}
     fields = []
     for part in ddl.split(", "):
@@ -343,19 +345,18 @@ def result_batches(batches):
     """``mapInArrow`` body for result pages."""
     for batch in batches:
         cols = batch.to_pydict()
-        rows = {k: [] for k in ("page_id", "has_marker", "empty_marker", "blocked_texts",
+        rows = {k: [] for k in ("has_marker", "empty_marker", "blocked_texts",
                                 "count_texts", "link_urls", "next_url")}
-        for pid, prof, url, page_no, html in zip(
-            cols["page_id"], cols["profile"], cols["url"], cols["page_no"], cols["html"]
-        ):
+        for prof, url, page_no, html in zip(cols["profile"], cols["url"], cols["page_no"], cols["html"]):
             f = result_page_fields(prof, url, page_no, parse(html))
-            rows["page_id"].append(pid)
             rows["has_marker"].append(f["has_marker"])
             rows["empty_marker"].append(f["empty_marker"])
             rows["blocked_texts"].append(f["blocked_text"])
             rows["count_texts"].append(f["count_texts"])
             rows["link_urls"].append(f["link_urls"])
             rows["next_url"].append(f["next_url"])
+        for k in ("page_id", "profile", "search", "partition_id", "page_no", "url"):
+            rows[k] = cols[k]
         yield pa.RecordBatch.from_pydict(rows, schema=_RESULT_ARROW)
 
 
@@ -368,14 +369,15 @@ def detail_batches(batches):
     facts = list(FACT_LABELS)
     for batch in batches:
         cols = batch.to_pydict()
-        rows = {k: [] for k in ["page_id", "accepted", "reject_reason"] + names + facts}
-        for pid, prof, url, html in zip(cols["page_id"], cols["profile"], cols["url"], cols["html"]):
+        rows = {k: [] for k in ["accepted", "reject_reason"] + names + facts}
+        for prof, url, html in zip(cols["profile"], cols["url"], cols["html"]):
             f = detail_page_fields(prof, url, parse(html))
-            rows["page_id"].append(pid)
             rows["accepted"].append(f["accepted"])
             rows["reject_reason"].append(f["reject_reason"])
             for n in names:
                 rows[n].append(f[n])
             for n in facts:
                 rows[n].append(f["facts"][n])
+        for k in ("page_id", "profile", "search", "partition_id", "url"):
+            rows[k] = cols[k]
         yield pa.RecordBatch.from_pydict(rows, schema=_DETAIL_ARROW)

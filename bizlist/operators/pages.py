@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WS, WS_RUN, clean_field, squeeze, strip_ws
+from pyspark import cloudpickle
+
 from . import html_fields
 from .ordering import with_rank
 
+# The parser module depends only on the standard library and pyarrow, so it
+# travels with the tasks: executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(html_fields)
+
 BLOCKED_MESSAGE = "Nos systèmes ont détecté un trafic important"
 # Labels of the typed phone slots on PJ detail pages, with the type each gives.
 PHONE_LABEL_TYPES = {"tél": "FixedPhone", "Mobile": "MobilePhone", "Fax": "Fax"}
@@ -26,31 +32,35 @@ def joined(arr: Column) -> Column:
 
 
 def result_page_fields(pages: DataFrame) -> DataFrame:
-    """Parser output for every result page (``page_no`` not NULL), joined back
-    to the page's ``profile, search, partition_id, page_no, url``."""
+    """Parser output for every result page (``page_no`` not NULL), with the
+    page's ``profile, search, partition_id, page_no, url``.  Works on batch
+    and streaming frames alike: no join back to the pages is needed."""
     result = pages.where(F.col("page_no").isNotNull())
-    parsed = result.select("page_id", "profile", "url", "page_no", "html").mapInArrow(
+    return result.select("page_id", "profile", "search", "partition_id", "page_no", "url", "html").mapInArrow(
         html_fields.result_batches, html_fields.RESULT_SCHEMA
     )
-    meta = result.select("page_id", "profile", "search", "partition_id", "page_no", "url")
-    return meta.join(parsed, "page_id")
+
+
+result_page_fields_stream = result_page_fields
 
 
 def detail_page_fields(pages: DataFrame) -> DataFrame:
-    """Parser output for every detail page (``page_no`` NULL), joined back to
-    the page's ``profile, search, partition_id, url``."""
+    """Parser output for every detail page (``page_no`` NULL), with the
+    page's ``profile, search, partition_id, url``."""
     detail = pages.where(F.col("page_no").isNull())
-    parsed = detail.select("page_id", "profile", "url", "html").mapInArrow(
+    return detail.select("page_id", "profile", "search", "partition_id", "url", "html").mapInArrow(
         html_fields.detail_batches, html_fields.DETAIL_SCHEMA
     )
-    meta = detail.select("page_id", "profile", "search", "partition_id", "url")
-    return meta.join(parsed, "page_id")
 
 
 # -- result pages --------------------------------------------------------
 def classify_result_pages(fields: DataFrame) -> DataFrame:
     """``ok``, ``empty``, ``blocked`` or ``incomplete`` per result page, with
-    the advertised count text (NULL for profiles that show none)."""
+    the advertised count text (NULL for profiles that show none).
+
+    Returns ``page_id, profile, search, partition_id, page_no, status,
+    result_count_text``.
+    """
     blocked = (F.col("profile") == "n118") & F.coalesce(
         squeeze(F.get(F.col("blocked_texts"), 0)).startswith(BLOCKED_MESSAGE), F.lit(False)
     )
@@ -65,7 +75,8 @@ def classify_result_pages(fields: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.coalesce("count_texts", F.array()), lambda t: squeeze(t)), "¤"),
     )
     return fields.select(
-        "page_id", "profile", status.alias("status"), count.alias("result_count_text")
+        "page_id", "profile", "search", "partition_id", "page_no",
+        status.alias("status"), count.alias("result_count_text"),
     )
 
 

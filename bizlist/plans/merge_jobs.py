@@ -76,11 +76,3 @@ def merge_recap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repair_postcodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return repaired_entities(spark, base_dir).select("key", "cp", "cp_repaired")
-
-
-def upsert_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merges the extract pairs in two batches through the stored entity
-    table and returns the table after the second batch."""
-    from ..streaming.upsert import two_batch_upsert
-
-    return two_batch_upsert(spark, base_dir)

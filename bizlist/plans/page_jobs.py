@@ -15,7 +15,8 @@ def _pages(spark, base_dir):
 
 
 def classify_result_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.classify_result_pages(ops.result_page_fields(_pages(spark, base_dir)))
+    status = ops.classify_result_pages(ops.result_page_fields(_pages(spark, base_dir)))
+    return status.select("page_id", "profile", "status", "result_count_text")
 
 
 def extract_detail_links(spark: SparkSession, base_dir: str) -> DataFrame:

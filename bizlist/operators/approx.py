@@ -40,7 +40,9 @@ def distinct_entities_by_department(listings: DataFrame, lg_k: int = 14) -> Data
     lines = valid_lines(listings)
     cp = strip_ws("cp")
     dept = F.when(F.length(cp) >= 2, F.substring(cp, 1, 2)).otherwise(F.lit(""))
-    keyed = lines.select(dept.alias("department"), line_identity(lines).alias("identity"))
+    # The sketch skips empty strings, and '' is a real identity (no phone,
+    # no name): every identity gets a one-character prefix.
+    keyed = lines.select(dept.alias("department"), F.concat(F.lit("#"), line_identity(lines)).alias("identity"))
     return keyed.groupBy("department").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("identity", lg_k)).cast("double").alias("entities")
     )

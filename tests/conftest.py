@@ -45,3 +45,8 @@ def small_dir(data_root):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="bizlist-out-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")

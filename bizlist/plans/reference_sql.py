@@ -179,6 +179,200 @@ GEO_SLUGS_SQL = f"""WITH n AS (
 p AS (SELECT id, min(slug) AS s FROM n GROUP BY id)
 SELECT n.id, n.name, n.parent, n.slug, coalesce(p.s, '-') AS slug_parent FROM n LEFT JOIN p ON n.parent = p.id"""
 
+
+def _clean_cat(x: str) -> str:
+    return (
+        f"lower(trim(regexp_replace(regexp_replace({x}, '{WS}+', ' ', 'g'), "
+        "'[^\\p{L}\\p{N}_ '']', '', 'g')))"
+    )
+
+
+def _norm(x: str) -> str:
+    return f"upper(strip_accents(trim(regexp_replace({x}, '{WS}+', ' ', 'g'))))"
+
+
+DICT_CTE = f"""
+dict0 AS (
+  SELECT regexp_replace({_clean_cat('category_from')}, ' +', ' ', 'g') AS src,
+         {_clean_cat('category_to')} AS dst, line_no
+  FROM category_dictionary
+),
+dict AS (SELECT src, arg_max(dst, line_no) AS dst FROM dict0 GROUP BY src)"""
+
+CATS_CTE = KEYED_ATTRIBUTES_CTE + "," + DICT_CTE + f""",
+cats AS (
+  SELECT key, {_clean_cat('clean')} AS c FROM kattr WHERE type = 'BusinessCategory'
+),
+mapped AS (
+  SELECT cats.key, cats.c, coalesce(dict.dst, cats.c) AS m
+  FROM cats LEFT JOIN dict ON regexp_replace(cats.c, ' +', ' ', 'g') = dict.src
+)"""
+
+CATEGORY_ROLLUP_SQL = f"""WITH {CATS_CTE}
+SELECT key, coalesce(array_to_string(list_sort(list_distinct(list(m) FILTER (WHERE m <> ''))), '|'), '') AS categories
+FROM mapped GROUP BY key"""
+
+SOCIAL_LINKS_SQL = f"""WITH {KEYED_ATTRIBUTES_CTE}
+SELECT key, array_to_string(list_sort(list_distinct(list(clean))), '|') AS links
+FROM kattr
+WHERE type = 'WebSite' AND clean <> ''
+  AND regexp_matches(lower(clean), 'facebook|linkedin|twitter|snapchat|instagram|plus\\.google')
+GROUP BY key"""
+
+UNMAPPED_CATEGORIES_SQL = f"""WITH {CATS_CTE},
+u AS (
+  SELECT key, regexp_replace(c, ' +', ' ', 'g') AS category FROM cats
+  WHERE regexp_replace(c, ' +', ' ', 'g') <> ''
+    AND regexp_replace(c, ' +', ' ', 'g') NOT IN (SELECT src FROM dict)
+)
+SELECT category, count(*) AS attributes, count(DISTINCT key) AS entities FROM u GROUP BY category"""
+
+REFRESH_CATEGORY_MAP_SQL = f"""WITH {CATS_CTE},
+ent AS (SELECT DISTINCT key FROM keyed),
+new AS (
+  SELECT DISTINCT c FROM cats WHERE key IN (SELECT key FROM ent)
+    AND regexp_replace(c, ' +', ' ', 'g') NOT IN (SELECT src FROM dict)
+),
+m AS (SELECT src AS category_from, dst AS category_to FROM dict UNION ALL SELECT c, c FROM new)
+SELECT category_from, category_to, row_number() OVER (ORDER BY category_from) AS rank FROM m"""
+
+FIELD_FILL_RATES_SQL = """SELECT source_file, column_name, count(*) FILTER (WHERE filled) AS filled, count(*) AS lines
+FROM (
+  UNPIVOT (
+    SELECT source_file, """ + ", ".join(
+    f"{c} IS NOT NULL AND NOT regexp_matches({c}, '^{WS}*$') AS {c}"
+    for c in ["id"] + _FIELDS.split(", ")
+) + """ FROM extract_listings
+  ) ON COLUMNS(* EXCLUDE (source_file)) INTO NAME column_name VALUE filled
+) GROUP BY source_file, column_name"""
+
+ORPHAN_ATTRIBUTES_SQL = f"""WITH {KEYED_ATTRIBUTES_CTE}
+SELECT source_id, id, type, clean FROM kattr WHERE id NOT IN (SELECT id FROM keyed)"""
+
+POSTCODE_REPAIR_SUMMARY_SQL = f"""WITH {KEYED_CTE},
+ids AS (SELECT DISTINCT {_fold('id')} AS gid FROM geo_nodes),
+lines AS (
+  SELECT source_id,
+    CASE WHEN {_fold('cp')} IN (SELECT gid FROM ids) THEN 'known'
+         WHEN {_fold("substr(cp, 1, 2) || '000'")} IN (SELECT gid FROM ids) THEN 'fallback'
+         ELSE 'unknown' END AS how
+  FROM keyed
+)
+SELECT s.source_id,
+  count(l.how) FILTER (WHERE l.how = 'known') AS known,
+  count(l.how) FILTER (WHERE l.how = 'fallback') AS fallback,
+  count(l.how) FILTER (WHERE l.how = 'unknown') AS unknown
+FROM sources s LEFT JOIN lines l ON s.source_id = l.source_id GROUP BY s.source_id"""
+
+SOURCE_EXCLUSIVE_ENTITIES_SQL = f"""WITH {KEYED_CTE},
+ks AS (SELECT DISTINCT key, source_id FROM keyed),
+n AS (SELECT key, count(*) AS n FROM ks GROUP BY key)
+SELECT s.source_id, s.label,
+  count(ks.key) AS entities,
+  count(ks.key) FILTER (WHERE n.n = 1) AS exclusive
+FROM sources s LEFT JOIN ks ON s.source_id = ks.source_id LEFT JOIN n ON ks.key = n.key
+GROUP BY s.source_id, s.label"""
+
+SOURCE_OVERLAP_PAIRS_SQL = f"""WITH {KEYED_CTE},
+ks AS (SELECT DISTINCT key, source_id FROM keyed)
+SELECT a.source_id AS source_a, b.source_id AS source_b, count(*) AS shared
+FROM ks a JOIN ks b ON a.key = b.key AND a.source_id < b.source_id
+GROUP BY a.source_id, b.source_id"""
+
+NAME_KEYED_NAMESAKES_SQL = f"""WITH {KEYED_CTE},
+k AS (
+  SELECT key, {_blank('tel1')} AND {_blank('tel2')} AS named,
+    CASE WHEN length(regexp_replace(cp, '^{WS}+|{WS}+$', '', 'g')) >= 2
+         THEN substr(regexp_replace(cp, '^{WS}+|{WS}+$', '', 'g'), 1, 2) END AS d
+  FROM keyed
+)
+SELECT key, count(DISTINCT d) AS departments, count(*) AS lines FROM k GROUP BY key
+HAVING bool_and(named) AND count(DISTINCT d) >= 2"""
+
+SHARED_PHONE_NAMES_SQL = f"""WITH {KEYED_CTE},
+lines AS (SELECT row_number() OVER () AS line, * FROM keyed),
+ph AS (
+  SELECT DISTINCT line, name, phone FROM (
+    SELECT line, name, unnest([tel1, tel2, tel3, tel4]) AS t FROM lines
+  ), LATERAL (SELECT regexp_replace(t, '{WS}', '', 'g') AS phone)
+  WHERE NOT {_blank('t')}
+)
+SELECT phone, count(DISTINCT {_fold('name')}) AS names, count(DISTINCT line) AS lines
+FROM ph GROUP BY phone HAVING count(DISTINCT {_fold('name')}) >= 5"""
+
+FIELD_CONFLICTS_SQL = f"""WITH {KEYED_CTE},
+n AS (
+  SELECT key,
+    CASE WHEN NOT {_blank('cp')} THEN {_fold(f"trim(regexp_replace(cp, '{WS}+', ' ', 'g'))")} END AS c,
+    CASE WHEN NOT {_blank('address')} THEN {_fold(f"trim(regexp_replace(address, '{WS}+', ' ', 'g'))")} END AS a,
+    CASE WHEN NOT {_blank('city')} THEN {_fold(f"trim(regexp_replace(city, '{WS}+', ' ', 'g'))")} END AS t
+  FROM keyed
+)
+SELECT key, count(DISTINCT c) AS cps, count(DISTINCT a) AS addresses, count(DISTINCT t) AS cities
+FROM n GROUP BY key HAVING count(DISTINCT c) > 1 OR count(DISTINCT a) > 1 OR count(DISTINCT t) > 1"""
+
+EXACT_DUPLICATE_LINES_SQL = """SELECT source_file, id, name, count(*) AS copies FROM extract_listings
+GROUP BY ALL HAVING count(*) >= 2""".replace(
+    "GROUP BY ALL",
+    "GROUP BY source_file, id, name, address, cp, city, creation, siret, type, count, owner, tel1, tel2, "
+    "tel3, tel4, mail, web1, web2, web3, web4, hours, business, additional",
+)
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""WITH {KEYED_ATTRIBUTES_CTE},
+e AS (SELECT key, lower(trim(regexp_extract(clean, '@([^@]*)$', 1))) AS domain FROM kattr
+      WHERE type = 'Email' AND clean LIKE '%@%')
+SELECT domain, count(*) AS attributes, count(DISTINCT key) AS entities FROM e GROUP BY domain"""
+
+WEBSITE_HOST_COUNTS_SQL = f"""WITH {KEYED_ATTRIBUTES_CTE},
+w AS (
+  SELECT key, regexp_replace(regexp_extract(regexp_replace(lower(trim(clean)), '^.*?://', ''), '^([^/?#]*)', 1),
+                             '^www\\.', '') AS host
+  FROM kattr WHERE type = 'WebSite' AND NOT {_blank('clean')}
+)
+SELECT host, count(*) AS attributes, count(DISTINCT key) AS entities FROM w GROUP BY host"""
+
+OPENING_HOURS_BY_DAY_SQL = (
+    "WITH " + KEYED_CTE + """,
+ent AS (SELECT key, """ + _ci_max("hours") + """ AS hours FROM keyed GROUP BY key),
+e AS (SELECT key, unnest(string_split(hours, '|')) AS entry FROM ent)
+SELECT ent.key, """ + ", ".join(
+        f"coalesce((SELECT string_agg(regexp_extract(entry, '^{code}{WS}+(\\d\\d:\\d\\d-\\d\\d:\\d\\d)', 1), ' ') "
+        f"FROM (SELECT entry, row_number() OVER () AS rn FROM e WHERE e.key = ent.key) "
+        f"WHERE regexp_matches(entry, '^{code}{WS}+\\d\\d:\\d\\d-\\d\\d:\\d\\d')), '') AS {day}"
+        for code, day in [("Mo", "monday"), ("Tu", "tuesday"), ("We", "wednesday"), ("Th", "thursday"),
+                          ("Fr", "friday"), ("Sa", "saturday"), ("Su", "sunday")]
+    ) + " FROM ent"
+)
+
+LATE_PAGES_SQL = """WITH h AS (
+  SELECT page_id, profile, fetched_at,
+    max(fetched_at) OVER (ORDER BY page_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS horizon
+  FROM stored_pages
+)
+SELECT page_id, profile, fetched_at,
+  CAST(floor((epoch_us(horizon) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM h WHERE epoch_us(horizon) - epoch_us(fetched_at) > 3600000000"""
+
+GEO_ANCESTOR_PATHS_SQL = """WITH RECURSIVE par AS (SELECT id, min(parent) AS parent FROM geo_nodes GROUP BY id),
+walk(id, cur, path, ids, depth, ending) AS (
+  SELECT id, id, id, [id], 0, CAST(NULL AS VARCHAR) FROM par
+  UNION ALL
+  SELECT w.id,
+    CASE WHEN p.parent = '-' OR p.parent NOT IN (SELECT id FROM par) OR list_contains(w.ids, p.parent)
+         THEN w.cur ELSE p.parent END,
+    CASE WHEN p.parent = '-' OR p.parent NOT IN (SELECT id FROM par) OR list_contains(w.ids, p.parent)
+         THEN w.path ELSE w.path || '>' || p.parent END,
+    CASE WHEN p.parent = '-' OR p.parent NOT IN (SELECT id FROM par) OR list_contains(w.ids, p.parent)
+         THEN w.ids ELSE list_append(w.ids, p.parent) END,
+    CASE WHEN p.parent = '-' OR p.parent NOT IN (SELECT id FROM par) OR list_contains(w.ids, p.parent)
+         THEN w.depth ELSE w.depth + 1 END,
+    CASE WHEN p.parent = '-' THEN 'root'
+         WHEN p.parent NOT IN (SELECT id FROM par) THEN 'dangling'
+         WHEN list_contains(w.ids, p.parent) THEN 'cycle' END
+  FROM walk w JOIN par p ON w.cur = p.id WHERE w.ending IS NULL
+)
+SELECT id, path, CAST(depth AS INTEGER) AS depth, cur AS top, ending FROM walk WHERE ending IS NOT NULL"""
+
 ALL = {
     "discover_sources": DISCOVER_SOURCES_SQL,
     "load_keyed_listings": LOAD_KEYED_LISTINGS_SQL,
@@ -194,4 +388,22 @@ ALL = {
     "duplicate_listing_groups": DUPLICATE_LISTING_GROUPS_SQL,
     "geocode_outcomes": GEOCODE_OUTCOMES_SQL,
     "geo_slugs": GEO_SLUGS_SQL,
+    "category_rollup": CATEGORY_ROLLUP_SQL,
+    "social_links": SOCIAL_LINKS_SQL,
+    "unmapped_categories": UNMAPPED_CATEGORIES_SQL,
+    "refresh_category_map": REFRESH_CATEGORY_MAP_SQL,
+    "field_fill_rates": FIELD_FILL_RATES_SQL,
+    "orphan_attributes": ORPHAN_ATTRIBUTES_SQL,
+    "postcode_repair_summary": POSTCODE_REPAIR_SUMMARY_SQL,
+    "source_exclusive_entities": SOURCE_EXCLUSIVE_ENTITIES_SQL,
+    "source_overlap_pairs": SOURCE_OVERLAP_PAIRS_SQL,
+    "name_keyed_namesakes": NAME_KEYED_NAMESAKES_SQL,
+    "shared_phone_names": SHARED_PHONE_NAMES_SQL,
+    "field_conflicts": FIELD_CONFLICTS_SQL,
+    "exact_duplicate_lines": EXACT_DUPLICATE_LINES_SQL,
+    "email_domain_counts": EMAIL_DOMAIN_COUNTS_SQL,
+    "website_host_counts": WEBSITE_HOST_COUNTS_SQL,
+    "opening_hours_by_day": OPENING_HOURS_BY_DAY_SQL,
+    "late_pages": LATE_PAGES_SQL,
+    "geo_ancestor_paths": GEO_ANCESTOR_PATHS_SQL,
 }

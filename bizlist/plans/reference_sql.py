@@ -373,6 +373,185 @@ walk(id, cur, path, ids, depth, ending) AS (
 )
 SELECT id, path, CAST(depth AS INTEGER) AS depth, cur AS top, ending FROM walk WHERE ending IS NOT NULL"""
 
+
+def _slug(x: str) -> str:
+    return (
+        f"lower(replace(regexp_replace(regexp_replace(strip_accents(trim(regexp_replace({x}, '{WS}+', ' ', 'g'))), "
+        "'[^\\p{L}\\p{N}_]+', '-', 'g'), '-$', ''), '_', '-'))"
+    )
+
+
+def _clean_field(x: str) -> str:
+    inner = f"regexp_replace(regexp_replace({x}, '^[.;,:]', ''), '[;,:](\\n?)$', '\\1')"
+    return f"trim(regexp_replace({inner}, '{WS}+', ' ', 'g'))"
+
+
+ENTITY_REPAIR_CTE = KEYED_CTE + f""",
+ids AS (SELECT DISTINCT {_fold('id')} AS gid FROM geo_nodes),
+lines AS (
+  SELECT *,
+    CASE WHEN {_fold('cp')} IN (SELECT gid FROM ids) THEN cp
+         WHEN {_fold("substr(cp, 1, 2) || '000'")} IN (SELECT gid FROM ids) THEN substr(cp, 1, 2) || '000'
+         ELSE '00000' END AS rep
+  FROM keyed
+),
+ent AS (
+  SELECT key, min(id) AS id, {_ci_max('name')} AS name, {_ci_max('address')} AS address,
+    {_ci_max('city')} AS city, {_ci_max('additional')} AS additional, {_ci_max('rep')} AS cp_repaired
+  FROM lines GROUP BY key
+),
+slugs AS (
+  SELECT id AS gid, name AS gname, parent,
+    {_slug('name')} || CASE WHEN length(id) = 5 THEN '-' || id ELSE '' END AS slug
+  FROM geo_nodes
+)"""
+
+ITEM_COORDINATES_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + f""",
+addr AS (
+  SELECT key, regexp_replace(address || ', ' || cp_repaired || ' ' || city, '([;,:.])[;,:.]', '\\1', 'g') AS address
+  FROM ent
+),
+q AS (
+  SELECT key, address,
+    trim(regexp_replace(CASE WHEN regexp_matches(address, '98000{WS}+MONACO') THEN address
+                             ELSE address || ' france' END, '{WS}+', ' ', 'g')) AS query
+  FROM addr
+),
+best AS (
+  SELECT query, arg_min(struct_pack(s := http_status, b := body), struct_pack(t := -epoch_us(fetched_at), s := http_status, nb := body IS NOT NULL, b := body)) AS r
+  FROM geocode_replies GROUP BY query
+),
+parsed AS (
+  SELECT query, r.s AS s, TRY(json(r.b)) AS j FROM best
+),
+hits AS (
+  SELECT query,
+    s = 200 AND json_extract_string(j, '$.status') = 'OK'
+      AND json_type(j, '$.status') = 'VARCHAR'
+      AND json_type(j, '$.results[0].geometry.location.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+      AND json_type(j, '$.results[0].geometry.location.lng') IN ('DOUBLE', 'UBIGINT', 'BIGINT') AS hit,
+    CAST(json_extract(j, '$.results[0].geometry.location.lat') AS DOUBLE) AS lat,
+    CAST(json_extract(j, '$.results[0].geometry.location.lng') AS DOUBLE) AS lng
+  FROM parsed
+)
+SELECT q.key, q.address, q.query,
+  CASE WHEN coalesce(h.hit, false) THEN h.lat END AS latitude,
+  CASE WHEN coalesce(h.hit, false) THEN h.lng END AS longitude,
+  CASE WHEN coalesce(h.hit, false) THEN '1' ELSE '0' END AS streetview
+FROM q LEFT JOIN hits h ON q.query = h.query"""
+
+ATTACH_ITEM_LOCATIONS_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + """
+SELECT ent.key, coalesce(slugs.slug, '') AS location_slug FROM ent LEFT JOIN slugs ON slugs.gid = ent.cp_repaired"""
+
+ITEM_EXPORT_ORDER_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + f""",
+loc AS (SELECT ent.*, coalesce(slugs.slug, '') AS location_slug FROM ent LEFT JOIN slugs ON slugs.gid = ent.cp_repaired)
+SELECT key, location_slug, row_number() OVER (ORDER BY {_fold('name')}, cp_repaired, id, location_slug) AS rank FROM loc"""
+
+EXPORT_LOCATIONS_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + """,
+ps AS (SELECT gid, min(slug) AS s FROM slugs GROUP BY gid),
+g AS (SELECT slugs.*, coalesce(ps.s, '-') AS slug_parent FROM slugs LEFT JOIN ps ON slugs.parent = ps.gid),
+used AS (SELECT * FROM g WHERE gid IN (SELECT cp_repaired FROM ent)),
+l2 AS (SELECT * FROM g WHERE gid IN (SELECT parent FROM used)),
+l3 AS (SELECT * FROM g WHERE gid IN (SELECT parent FROM l2)),
+u AS (SELECT * FROM used UNION SELECT * FROM l2 UNION SELECT * FROM l3),
+r AS (
+  SELECT slug, CASE WHEN length(gid) < 5 THEN gname ELSE gname || ' (' || gid || ')' END AS name, '' AS description,
+    slug_parent AS parent,
+    min(CASE WHEN parent = '-' THEN 0 WHEN gid LIKE 'D%' THEN 1 ELSE 2 END) AS t, min(gid) AS i
+  FROM u GROUP BY ALL
+)
+SELECT slug, name, description, parent, row_number() OVER (ORDER BY t, i, slug, name) AS rank FROM r"""
+
+ASSIGN_ITEM_SLUGS_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + f""",
+b AS (
+  SELECT key, id, cp_repaired, {_fold('name')} AS fn, {_slug('name')} AS bare,
+    {_slug("name || '-' || cp_repaired")} AS pc FROM ent
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY bare ORDER BY fn, cp_repaired, id) AS rn FROM b),
+k AS (
+  SELECT *, CASE WHEN rn > 1 THEN count(*) FILTER (WHERE rn > 1) OVER (
+      PARTITION BY bare, pc ORDER BY fn, cp_repaired, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS k
+  FROM r
+),
+n AS (
+  SELECT *, count(*) FILTER (WHERE rn > 1 AND k > 1) OVER (
+      PARTITION BY bare ORDER BY fn, cp_repaired, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS n
+  FROM k
+)
+SELECT key, CASE WHEN rn = 1 THEN bare WHEN k = 1 THEN pc ELSE bare || '-' || CAST(n AS VARCHAR) END AS post_name
+FROM n"""
+
+ITEM_TEXT_FIELDS_SQL = ENTITY_REPAIR_CTE.join(["WITH ", ""]) + f"""
+SELECT key, {_clean_field('name')} AS post_title, 'publish' AS post_status,
+  {_clean_field('additional')} AS post_content, {_clean_field('substr(additional, 1, 100)')} AS post_excerpt,
+  '2026-07-31 00:00:00' AS post_date
+FROM ent"""
+
+CATEGORY_COUNTS_BY_DEPARTMENT_SQL = CATS_CTE.join(["WITH ", ""]) + f""",
+ids AS (SELECT DISTINCT {_fold('id')} AS gid FROM geo_nodes),
+lines AS (
+  SELECT key,
+    CASE WHEN {_fold('cp')} IN (SELECT gid FROM ids) THEN cp
+         WHEN {_fold("substr(cp, 1, 2) || '000'")} IN (SELECT gid FROM ids) THEN substr(cp, 1, 2) || '000'
+         ELSE '00000' END AS rep
+  FROM keyed
+),
+ent AS (SELECT key, {_ci_max('rep')} AS cp_repaired FROM lines GROUP BY key),
+roll AS (
+  SELECT key, list_sort(list_distinct(list(m) FILTER (WHERE m <> ''))) AS cs FROM mapped GROUP BY key
+),
+dept_pairs AS (
+  SELECT CASE WHEN ent.cp_repaired = '00000' THEN '00' ELSE substr(ent.cp_repaired, 1, 2) END AS department,
+    unnest(roll.cs) AS category, roll.key
+  FROM roll JOIN ent ON roll.key = ent.key WHERE roll.cs IS NOT NULL
+)
+SELECT department, category, count(DISTINCT key) AS entities FROM dept_pairs GROUP BY department, category"""
+
+CITY_POSTCODE_MISMATCH_SQL = KEYED_CTE.join(["WITH ", ""]) + f"""
+SELECT k.id, k.cp, k.city FROM keyed k
+WHERE k.cp IN (SELECT id FROM geo_nodes)
+  AND NOT EXISTS (SELECT 1 FROM geo_nodes g WHERE g.id = k.cp AND {_norm('g.name')} = {_norm('k.city')})"""
+
+SORTED_EXTRACT_ORDER_SQL = """WITH l AS (
+  SELECT * FROM extract_listings WHERE """ + " AND ".join(
+    f"{c} IS NOT NULL" for c in ["id"] + _FIELDS.split(", ")
+) + """
+)
+SELECT source_file,
+  row_number() OVER (PARTITION BY source_file ORDER BY
+    CASE WHEN regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '-([^-]*?)(\\.csv)?$', 1) = 'france'
+         THEN substr(id, 1, 3) ELSE '' END,
+    lower(name),
+    CASE WHEN regexp_matches(id, '^[0-9]+$') THEN 0 ELSE 1 END,
+    CASE WHEN regexp_matches(id, '^[0-9]+$') THEN CAST(id AS DECIMAL(38, 0)) END,
+    id) AS rank,
+  id, name
+FROM l"""
+
+ENTITY_SOURCES_SQL = KEYED_CTE.join(["WITH ", ""]) + """,
+e AS (SELECT key, min(id) AS id FROM keyed GROUP BY key)
+SELECT DISTINCT k.key, k.source_id, e.id, s.label FROM keyed k JOIN e ON k.key = e.key JOIN sources s ON k.source_id = s.source_id"""
+
+REPAIR_OCR_EMAILS_SQL = f"""SELECT page_id,
+  {_clean_field(f"regexp_replace(regexp_replace(regexp_replace(replace(ocr_text, 'Qﬁ', '@'), '{WS}', '', 'g'), '[‒-―]', '-', 'g'), '([^.])(com|fr|net)$', '\\1.\\2')")} AS email
+FROM email_captures"""
+
+CATEGORY_MAP_CLOSURE_SQL = "WITH RECURSIVE " + DICT_CTE.strip() + """,
+walk(category_from, cur, seen, hops, done) AS (
+  SELECT src, src, [src], 0, false FROM dict
+  UNION ALL
+  SELECT w.category_from,
+    CASE WHEN stop THEN w.cur ELSE d.dst END,
+    CASE WHEN stop THEN w.seen ELSE list_append(w.seen, regexp_replace(d.dst, ' +', ' ', 'g')) END,
+    CASE WHEN stop THEN w.hops ELSE w.hops + 1 END,
+    stop
+  FROM walk w
+  LEFT JOIN dict d ON regexp_replace(w.cur, ' +', ' ', 'g') = d.src AND d.src <> d.dst,
+  LATERAL (SELECT d.dst IS NULL OR list_contains(w.seen, regexp_replace(d.dst, ' +', ' ', 'g')) AS stop)
+  WHERE NOT w.done
+)
+SELECT category_from, cur AS final, CAST(hops AS INTEGER) AS hops FROM walk WHERE done"""
+
 ALL = {
     "discover_sources": DISCOVER_SOURCES_SQL,
     "load_keyed_listings": LOAD_KEYED_LISTINGS_SQL,
@@ -406,4 +585,16 @@ ALL = {
     "opening_hours_by_day": OPENING_HOURS_BY_DAY_SQL,
     "late_pages": LATE_PAGES_SQL,
     "geo_ancestor_paths": GEO_ANCESTOR_PATHS_SQL,
+    "item_coordinates": ITEM_COORDINATES_SQL,
+    "attach_item_locations": ATTACH_ITEM_LOCATIONS_SQL,
+    "item_export_order": ITEM_EXPORT_ORDER_SQL,
+    "export_locations": EXPORT_LOCATIONS_SQL,
+    "assign_item_slugs": ASSIGN_ITEM_SLUGS_SQL,
+    "item_text_fields": ITEM_TEXT_FIELDS_SQL,
+    "category_counts_by_department": CATEGORY_COUNTS_BY_DEPARTMENT_SQL,
+    "city_postcode_mismatch": CITY_POSTCODE_MISMATCH_SQL,
+    "sorted_extract_order": SORTED_EXTRACT_ORDER_SQL,
+    "entity_sources": ENTITY_SOURCES_SQL,
+    "repair_ocr_emails": REPAIR_OCR_EMAILS_SQL,
+    "category_map_closure": CATEGORY_MAP_CLOSURE_SQL,
 }

@@ -192,3 +192,31 @@ def quarantine_lines(listings: DataFrame, attributes: DataFrame, sources: DataFr
     )
     b_bad = b_lines.select("source_file", "id", _malformed_attribute().alias("reason"))
     return a_bad.unionByName(b_bad).where(F.col("reason").isNotNull())
+
+
+def read_category_file(spark, path: str) -> DataFrame:
+    """The comma-separated category dictionary file as ``line_no,
+    category_from, category_to`` (header skipped; a missing file is an empty
+    dictionary).  Lines are numbered in file order so that the last of
+    several lines for one source can win."""
+    from pyspark.errors import AnalysisException
+
+    empty = spark.createDataFrame([], "line_no int, category_from string, category_to string")
+    try:
+        text = spark.read.text(path, wholetext=True)
+    except AnalysisException:
+        return empty
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line"))
+    lines = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    parsed = lines.select("line_no", F.from_csv("line", "a string, b string", {"sep": ","}).alias("r"))
+    return parsed.select(
+        F.col("line_no").cast("int"),
+        F.coalesce("r.a", F.lit("")).alias("category_from"),
+        F.coalesce("r.b", F.lit("")).alias("category_to"),
+    )
+
+
+def read_geo_file(spark, path: str) -> DataFrame:
+    """The semicolon geographic tree file (``ID;NAME;PARENT`` with a header)."""
+    schema = "id string, name string, parent string"
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -126,3 +126,19 @@ def test_partition_qualified_ids(spark):
     )
     got = sorted((r.id, r.rank) for r in coverage.consolidate_shard_ids(df).collect())
     assert got == [("075-000007", 1), ("075-234567", 2)]
+
+
+def test_read_dictionary_and_geo_files(spark, tmp_path):
+    from bizlist.sources.extracts import read_category_file, read_geo_file
+
+    # Made-up dictionary and tree files.
+    cat = tmp_path / "categories.csv"
+    cat.write_text("CategoryFrom,CategoryTo\nbistrot,cafés bars\nBistrot , bar\n\n", encoding="utf-8")
+    rows = [tuple(r) for r in read_category_file(spark, str(cat)).orderBy("line_no").collect()]
+    assert rows == [(1, "bistrot", "cafés bars"), (2, "Bistrot ", " bar")]
+    assert read_category_file(spark, str(tmp_path / "absent.csv")).count() == 0
+    geo = tmp_path / "geo.csv"
+    geo.write_text('"ID";"NAME";"PARENT"\n"R11";"Île-de-France";"-"\n"75013";"Paris 13";"D75"\n', encoding="utf-8")
+    assert [tuple(r) for r in read_geo_file(spark, str(geo)).collect()] == [
+        ("R11", "Île-de-France", "-"), ("75013", "Paris 13", "D75"),
+    ]

@@ -54,6 +54,16 @@ def _latin_unaccent_table() -> tuple[str, str]:
 
 _ACCENTED, _PLAIN = _latin_unaccent_table()
 
+# Combining marks (category Mn) of the combining diacritical blocks, which
+# decomposed Latin accents use.  Listed after the accented letters in one
+# ``translate`` call, where characters without a replacement are deleted.
+_MARKS = "".join(
+    chr(cp)
+    for lo, hi in [(0x0300, 0x0370), (0x1AB0, 0x1B00), (0x1DC0, 0x1E00), (0x20D0, 0x2100), (0xFE20, 0xFE30)]
+    for cp in range(lo, hi)
+    if unicodedata.category(chr(cp)) == "Mn"
+)
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -80,8 +90,8 @@ def is_blank(c: Column | str) -> Column:
 
 
 def unaccent(c: Column | str) -> Column:
-    """Strips accents from Latin letters and drops combining marks."""
-    return F.regexp_replace(F.translate(col(c), _ACCENTED, _PLAIN), r"\p{Mn}", "")
+    """Strips accents from Latin letters and drops combining accent marks."""
+    return F.translate(col(c), _ACCENTED + _MARKS, _PLAIN)
 
 
 def fold(c: Column | str) -> Column:

@@ -6,8 +6,8 @@ minimum-label propagation over that graph, alternating two grouped
 aggregations (label of a contact value = smallest label of its ids; label
 of an id = smallest label of its values).  No pair of ids is ever emitted:
 a switchboard shared by a million lines is one value with a million edges,
-aggregated map-side.  Each round is checkpointed, so lineage stays short and
-a lost executor recomputes one round only.
+aggregated map-side.  Each round's labels are written below the checkpoint
+root, so lineage stays short and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, remove_ws, strip_ws
-from ..sources.tables import checkpoint_root
+from ..sources.tables import materialize
 
 
 def contact_edges(keyed: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def contact_edges(keyed: DataFrame) -> DataFrame:
 def connected_clusters(keyed: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``id, cluster, size``: the smallest id of each id's component and the
     component's number of ids.  Ids without edges are clusters of one."""
-    checkpoint_root(keyed.sparkSession)
     ids = keyed.select("id").distinct()
-    edges = contact_edges(keyed).checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
+    edges = materialize(contact_edges(keyed), "cluster-edges")
+    labels = materialize(ids.select("id", F.col("id").alias("label")), "cluster-labels")
     for _ in range(max_rounds):
         value_labels = edges.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
@@ -44,7 +43,8 @@ def connected_clusters(keyed: DataFrame, max_rounds: int = 200) -> DataFrame:
             "id",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        )
+        updated = materialize(updated, "cluster-labels")
         labels = updated.select("id", "label")
         if updated.where("_changed").limit(1).count() == 0:
             break

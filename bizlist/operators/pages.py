@@ -15,6 +15,7 @@ from ..functions.text import WS, WS_RUN, clean_field, squeeze, strip_ws
 from pyspark import cloudpickle
 
 from . import html_fields
+from ..sources.tables import materialize
 from .ordering import with_rank
 
 # The parser module depends only on the standard library and pyarrow, so it
@@ -291,17 +292,17 @@ def late_pages(pages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     )
 
 
-def pagination_chains(result_fields: DataFrame, spark_checkpoint: bool = True, max_steps: int = 100_000) -> DataFrame:
+def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> DataFrame:
     """How far each search's stored result pages chain through next links.
 
     Starts at the search's page 1 (smallest page id) and follows next links
     to the stored result page with that url (smallest page id).  Ends with
     ``end`` (no next link), ``missing`` (url not stored) or ``cycle``.  The
-    frontier holds one row per unfinished search; lineage is cut with
-    ``checkpoint`` every few steps.
+    frontier holds one row per unfinished search; each step's frontier and
+    finished walks are written below the checkpoint root, cutting lineage.
     """
     keys = ["profile", "search", "partition_id"]
-    pages = result_fields.select("page_id", *keys, "page_no", "url", "next_url")
+    pages = materialize(result_fields.select("page_id", *keys, "page_no", "url", "next_url"), "chain-pages")
     by_url = pages.groupBy("url").agg(F.min("page_id").alias("_to"))
     step_of = pages.select(F.col("page_id").alias("_at"), "next_url", F.col("page_no").alias("_at_no"))
     starts = pages.where(F.col("page_no") == 1).groupBy(*keys).agg(F.min("page_id").alias("_at"))
@@ -326,12 +327,9 @@ def pagination_chains(result_fields: DataFrame, spark_checkpoint: bool = True, m
         finished = s.where(F.col("ending").isNotNull()).select(
             *keys, F.size("_seen").cast("bigint").alias("pages"), F.col("_at_no").cast("int").alias("last_page_no"), "ending"
         )
-        if spark_checkpoint:
-            finished = finished.checkpoint()
+        finished = materialize(finished, "chain-done")
         done = finished if done is None else done.unionByName(finished)
-        state = s.where(F.col("ending").isNull()).select(*keys, "_at", "_seen", "ending")
-        if spark_checkpoint:
-            state = state.checkpoint()
+        state = materialize(s.where(F.col("ending").isNull()).select(*keys, "_at", "_seen", "ending"), "chain-state")
         if state.limit(1).count() == 0:
             break
     return done.select(*keys, "pages", "last_page_no", "ending")

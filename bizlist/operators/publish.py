@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import format_address, geo_tags, geocode_query, is_hit, reply_fields
 from ..functions.text import WS_RUN, clean_field, fold, slugify
-from ..sources.tables import checkpoint_root
+from ..sources.tables import materialize
 from .geography import bounded_broadcast
 from .ordering import with_rank
 
@@ -102,15 +102,25 @@ def item_geo_tags(coords: DataFrame) -> DataFrame:
     return hits.select("key", geo_tags(F.col("query"), F.col("latitude"), F.col("longitude")).alias("tags"))
 
 
-def assign_slugs(entities: DataFrame, pure: bool = False) -> DataFrame:
+# Largest name group that one task numbers on its own; above it the
+# numbering is spread over range partitions.
+SLUG_GROUP_LIMIT = 2_000_000
+
+
+def assign_slugs(entities: DataFrame, pure: bool = False, group_limit: int = SLUG_GROUP_LIMIT) -> DataFrame:
     """A post name per business: namesakes get the postcode, then a counter.
 
     Within one bare slug, rows are ordered by collated name, repaired
     postcode and id.  The first gets the bare slug; the first later row of
     each postcode slug gets that slug; every other row gets ``bare-n``, with
     one counter ``n`` from 0 per bare slug.  With ``pure``, every row gets
-    the bare slug.  Positions are computed with range-partitioned ranks, so
-    a very common name is spread over many tasks.  Returns ``key, post_name``.
+    the bare slug.
+
+    One aggregation measures the largest bare-slug group.  Below
+    ``group_limit`` rows, windows partitioned by the bare slug number the
+    rows after a single shuffle; above it (a very common or empty name), the
+    positions come from range-partitioned ranks that spread a group over
+    many tasks.  Returns ``key, post_name``.
     """
     base = entities.select(
         "key",
@@ -122,12 +132,38 @@ def assign_slugs(entities: DataFrame, pure: bool = False) -> DataFrame:
     )
     if pure:
         return base.select("key", F.col("bare").alias("post_name"))
-    # Three ranking passes over the same rows: lineage is cut after each
-    # with a reliable checkpoint so a lost executor recomputes one pass.
-    checkpoint_root(entities.sparkSession)
     order = ["_fn", "cp_repaired", "id"]
-    rn = with_rank(base.checkpoint(), order, "rn", group=["bare"]).checkpoint()
-    pos = with_rank(rn, order, "pos", group=["bare", "pc"]).checkpoint()
+    largest = base.groupBy("bare").count().agg(F.max("count")).first()[0] or 0
+    if largest <= group_limit:
+        by_bare = Window.partitionBy("bare").orderBy(*order)
+        running = by_bare.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        by_pc = Window.partitionBy("bare", "pc").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        k = base.withColumn("rn", F.row_number().over(by_bare)).withColumn(
+            "k", F.when(F.col("rn") > 1, F.count(F.when(F.col("rn") > 1, 1)).over(by_pc))
+        )
+        out = k.withColumn("n1", F.sum(F.when((F.col("rn") > 1) & (F.col("k") > 1), 1)).over(running))
+    else:
+        out = _spread_slug_positions(base, order)
+    post = (
+        F.when(F.col("rn") == 1, F.col("bare"))
+        .when(F.col("k") == 1, F.col("pc"))
+        .otherwise(F.concat(F.col("bare"), F.lit("-"), (F.col("n1") - 1).cast("string")))
+    )
+    return out.select("key", post.alias("post_name"))
+
+
+def _spread_slug_positions(base: DataFrame, order: list[str]) -> DataFrame:
+    """``rn``, ``k`` and ``n1`` of the slug rule from range-partitioned ranks.
+
+    ``rn`` is the position in the bare group; ``k`` the position among the
+    group's later rows with the same postcode slug; ``n1`` the running count
+    of rows that get a counter.  Three ranking passes; lineage is cut after
+    each by a table written below the checkpoint root.
+    """
+    rn = materialize(with_rank(materialize(base, "slug-base"), order, "rn", group=["bare"]), "slug-rn")
+    pos = materialize(with_rank(rn, order, "pos", group=["bare", "pc"]), "slug-pos")
     first_pc = pos.where(F.col("rn") == 1).select("bare", F.col("pc").alias("_first_pc"))
     k = pos.join(first_pc, "bare", "left").withColumn(
         "k",
@@ -137,13 +173,7 @@ def assign_slugs(entities: DataFrame, pure: bool = False) -> DataFrame:
     )
     k = k.withColumn("_counted", (F.col("rn") > 1) & (F.col("k") > 1))
     counted = with_rank(k.where("_counted"), order, "n1", group=["bare"]).select("key", "n1")
-    out = k.join(counted, "key", "left")
-    post = (
-        F.when(F.col("rn") == 1, F.col("bare"))
-        .when(F.col("k") == 1, F.col("pc"))
-        .otherwise(F.concat(F.col("bare"), F.lit("-"), (F.col("n1") - 1).cast("string")))
-    )
-    return out.select("key", post.alias("post_name"))
+    return k.join(counted, "key", "left")
 
 
 def post_date(as_of: _dt.datetime) -> Column:
@@ -151,18 +181,23 @@ def post_date(as_of: _dt.datetime) -> Column:
     return F.lit((as_of - _dt.timedelta(days=1)).strftime("%Y-%m-%d %H:%M:%S"))
 
 
-def item_text_fields(entities: DataFrame, as_of: _dt.datetime, no_text: bool = False) -> DataFrame:
-    """Title, status, content, excerpt and date of each exported item."""
+def item_text_columns(as_of: _dt.datetime, no_text: bool = False) -> list[Column]:
+    """Title, status, content, excerpt and date columns of an item, from the
+    business's ``name`` and ``additional``."""
     content = F.lit("") if no_text else clean_field("additional")
     excerpt = F.lit("") if no_text else clean_field(F.substring("additional", 1, 100))
-    return entities.select(
-        "key",
+    return [
         clean_field("name").alias("post_title"),
         F.lit("publish").alias("post_status"),
         content.alias("post_content"),
         excerpt.alias("post_excerpt"),
         post_date(as_of).alias("post_date"),
-    )
+    ]
+
+
+def item_text_fields(entities: DataFrame, as_of: _dt.datetime, no_text: bool = False) -> DataFrame:
+    """Title, status, content, excerpt and date of each exported item."""
+    return entities.select("key", *item_text_columns(as_of, no_text))
 
 
 def attach_locations(entities: DataFrame, slugs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, category_model, clusters, similarity
 from ..operators.attributes import category_rollup
-from ..sources.tables import checkpoint_root, read_table
+from ..sources.tables import materialize, read_table
 from .inputs import merge_inputs, repaired_entities
 
 TEXT_COLUMNS = ["name", "additional"]
@@ -45,9 +45,8 @@ def _labelled_and_missing(spark: SparkSession, base_dir: str):
     )
     missing = entities.join(cats.where(F.col("categories") != "").select("key"), "key", "left_anti")
     # Training reads the labelled rows several times (word counts, label
-    # counts, vocabulary): checkpoint them once instead of re-merging.
-    checkpoint_root(spark)
-    return labelled.checkpoint(), missing.checkpoint()
+    # counts, vocabulary): write them once instead of re-merging.
+    return materialize(labelled, "labelled"), materialize(missing, "unlabelled")
 
 
 def predict_missing_categories(spark: SparkSession, base_dir: str) -> DataFrame:

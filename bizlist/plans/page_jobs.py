@@ -69,9 +69,6 @@ def late_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pagination_chains(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ..sources.tables import checkpoint_root
-
-    checkpoint_root(spark)
     return ops.pagination_chains(ops.result_page_fields(_pages(spark, base_dir)))
 
 

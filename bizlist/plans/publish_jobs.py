@@ -7,12 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import plain_decimal
-from ..functions.text import clean_field
+from ..functions.geo import format_address, geo_tags, geocode_query, plain_decimal
+from ..functions.text import clean_field, fold
 from ..operators import attributes as attrs_ops
 from ..operators import geography, publish
 from ..operators.ordering import with_rank
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 from .inputs import merge_inputs, repaired_entities
 from .merge_jobs import publish_view
 
@@ -130,32 +130,36 @@ def export_items(
     key; every value finally gets the field cleaning.
     """
     m = merge_inputs(spark, base_dir)
-    entities = repaired_entities(spark, base_dir, m)
-    attrs = m.keyed_attributes()
+    # Every column family below reads the merged businesses or the keyed
+    # attributes: write each once below the checkpoint root, which also
+    # bounds what a lost executor has to recompute.
+    entities = materialize(repaired_entities(spark, base_dir, m), "item-entities")
+    attrs = materialize(m.keyed_attributes(), "item-attributes")
     dictionary = read_table(spark, base_dir, "category_dictionary")
     slugs = geography.geo_slugs(read_table(spark, base_dir, "geo_nodes"))
-    located = publish.attach_locations(entities, slugs)
-    order = publish.export_order(located, entities)
-    text = publish.item_text_fields(entities, as_of, no_text)
-    names = publish.assign_slugs(entities, pure=pure_slugs)
-    coords = publish.item_coordinates(entities, read_table(spark, base_dir, "geocode_replies"))
-    phones = attrs_ops.phone_rollup(attrs)
-    cats = attrs_ops.category_rollup(attrs, dictionary)
-    webs = attrs_ops.website_rollup(attrs)
-    hours = publish.opening_hours_by_day(entities)
-    tags = publish.item_geo_tags(coords)
-
-    rows = (
-        order.join(entities.select("key", "mail"), "key")
-        .join(text, "key")
-        .join(names, "key")
-        .join(coords, "key")
-        .join(phones, "key", "left")
-        .join(cats, "key", "left")
-        .join(webs, "key", "left")
-        .join(hours, "key")
-        .join(tags, "key", "left")
-    )
+    replies = publish.latest_replies(read_table(spark, base_dir, "geocode_replies"))
+
+    # Row-wise columns of each business, computed in one projection.
+    address = format_address(F.col("address"), F.col("cp_repaired"), F.col("city"))
+    base = entities.select(
+        "key", "id", "name", "mail", "cp_repaired", "additional",
+        address.alias("address"),
+        *publish.opening_hours("hours"),
+        *publish.item_text_columns(as_of, no_text),
+    ).withColumn("query", geocode_query("address"))
+    base = base.join(replies.select("query", "hit", "latitude", "longitude"), "query", "left")
+    base = base.withColumn("streetview", F.when(F.col("hit"), F.lit("1")).otherwise(F.lit("0")))
+    base = base.withColumn("tags", geo_tags(F.col("query"), F.col("latitude"), F.col("longitude")))
+    base = base.join(attrs_ops.item_rollups(attrs, dictionary), "key", "left")
+    base = base.join(publish.assign_slugs(entities, pure=pure_slugs), "key")
+    located = base.join(
+        geography.bounded_broadcast(slugs.select(F.col("id").alias("cp_repaired"), F.col("slug").alias("location_slug"))),
+        "cp_repaired", "left",
+    ).withColumn("location_slug", F.coalesce("location_slug", F.lit("")))
+    # The file order needs two passes over the rows (sizes, then offsets):
+    # write them once so the joins above run once.
+    located = materialize(located, "item-rows")
+    rows = with_rank(located, [fold("name"), F.col("cp_repaired"), F.col("id"), F.col("location_slug")])
     hit = F.col("streetview") == "1" if geocode else F.lit(False)
     values = {
         "post_name": F.col("post_name"),

@@ -54,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` as Parquet below the checkpoint root and reads it back.
+
+    This cuts lineage in a single pass (``checkpoint()`` computes its input
+    twice), keeps columnar pruning for later reads and gives the optimizer
+    the table's real size.  The folder is new for every call.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

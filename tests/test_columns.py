@@ -142,3 +142,8 @@ def test_read_dictionary_and_geo_files(spark, tmp_path):
     assert [tuple(r) for r in read_geo_file(spark, str(geo)).collect()] == [
         ("R11", "Île-de-France", "-"), ("75013", "Paris 13", "D75"),
     ]
+
+
+def test_fold_decomposed_accents(spark):
+    assert one(spark, text.fold, "Café Léa") == "CAFE LEA"
+    assert one(spark, text.fold, "Œuvre") == "ŒUVRE"

@@ -21,3 +21,11 @@ def test_slugs_are_independent_of_input_order(spark):
     b = {r.key: r.post_name for r in assign_slugs(df.repartition(7).orderBy("cp_repaired")).collect()}
     assert a == b
     assert len(set(a.values())) == len(a)
+
+
+def test_spread_numbering_matches_windows(spark):
+    rows = [(f"k{i:03d}", f"{i:03d}", ["Dupont", "DUPONT", "Chez Léa", ""][i % 4], f"7500{i % 3}") for i in range(120)]
+    df = spark.createDataFrame(rows, "key string, id string, name string, cp_repaired string")
+    windows = {r.key: r.post_name for r in assign_slugs(df).collect()}
+    spread = {r.key: r.post_name for r in assign_slugs(df, group_limit=10).collect()}
+    assert windows == spread

@@ -32,12 +32,28 @@ def joined(arr: Column) -> Column:
     return strip_ws(F.array_join(arr, "¤"))
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least ``spark.sql.shuffle.partitions`` tasks.
+
+    Parsing is the costly Python step; a large table already arrives in many
+    splits, but a small one may be a single split, which would parse every
+    page in one task.  Streaming frames are left as they arrive.
+    """
+    if pages.isStreaming:
+        return pages
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if pages.rdd.getNumPartitions() >= n:
+        return pages
+    return pages.repartition(n, "page_id")
+
+
 def result_page_fields(pages: DataFrame) -> DataFrame:
     """Parser output for every result page (``page_no`` not NULL), with the
     page's ``profile, search, partition_id, page_no, url``.  Works on batch
     and streaming frames alike: no join back to the pages is needed."""
     result = pages.where(F.col("page_no").isNotNull())
-    return result.select("page_id", "profile", "search", "partition_id", "page_no", "url", "html").mapInArrow(
+    result = _spread(result.select("page_id", "profile", "search", "partition_id", "page_no", "url", "html"))
+    return result.mapInArrow(
         html_fields.result_batches, html_fields.RESULT_SCHEMA
     )
 
@@ -49,7 +65,8 @@ def detail_page_fields(pages: DataFrame) -> DataFrame:
     """Parser output for every detail page (``page_no`` NULL), with the
     page's ``profile, search, partition_id, url``."""
     detail = pages.where(F.col("page_no").isNull())
-    return detail.select("page_id", "profile", "search", "partition_id", "url", "html").mapInArrow(
+    detail = _spread(detail.select("page_id", "profile", "search", "partition_id", "url", "html"))
+    return detail.mapInArrow(
         html_fields.detail_batches, html_fields.DETAIL_SCHEMA
     )
 

@@ -72,12 +72,13 @@ class Node:
                 return False
         return True
 
-    def next_element(self):
+    def next_sibling(self, tag):
+        """The first following sibling element with ``tag``, or None."""
         if self.parent is None:
             return None
         sibs = self.parent.elements()
         i = next(j for j, s in enumerate(sibs) if s is self)
-        return sibs[i + 1] if i + 1 < len(sibs) else None
+        return next((s for s in sibs[i + 1:] if s.tag == tag), None)
 
 
 class _Builder(HTMLParser):
@@ -271,14 +272,17 @@ def detail_page_fields(profile, url, root: Node) -> dict:
         mails = _icon_values(root, "icon-envelope-alt", want="a")[-1:]
         f["emails"] = [m for m in mails if m == "afficher l'email"]
         f["categories"] = _texts(_path(root, [(" ", _t("dl")), (">", _t("div", "col-sm-9")), (">", _t("a"))]))
+        divs = _find(root, _t("div"))
+        order = {id(n): i for i, n in enumerate(root.iter())}
         for key, label in FACT_LABELS.items():
-            vals = []
-            for div in _find(root, _t("div")):
+            found = {}
+            for div in divs:
                 if any(c.tag == "b" and c.text() == label for c in div.elements()):
-                    sib = div.next_element()
-                    if sib is not None and sib.tag == "div":
-                        vals.append(sib.text())
-            f["facts"][key] = vals
+                    sib = div.next_sibling("div")
+                    if sib is not None:
+                        found[id(sib)] = sib
+            values = sorted(found.values(), key=lambda n: order[id(n)])
+            f["facts"][key] = [n.text() for n in values]
     else:
         footer = _find(root, _t("footer"))
         h1 = _find(root, _t("h1", itemprop="name"))

@@ -8,8 +8,6 @@ merge key that decides which lines describe the same business.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -48,7 +46,12 @@ def read_extract_files(spark, paths: list[str], kind: str, root: str = "") -> Da
     schema = LISTING_SCHEMA if kind == "A" else ATTRIBUTE_SCHEMA
     fields = LISTING_FIELDS if kind == "A" else ATTRIBUTE_FIELDS
     df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
-    path = F.col("_metadata.file_path")
+    # input_file_name() rather than the _metadata column: as a
+    # non-deterministic expression it stays opaque to constraint inference,
+    # which otherwise multiplies the path expression through the self-join
+    # of lines and their file list.
+    # The name is a URI: percent-escapes are decoded, '+' kept as it is.
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     if root:
         prefix = root.rstrip("/") + "/"
         path = F.regexp_replace(path, r"^(file:)?/*" + _regex_quote(prefix.lstrip("/")), "")
@@ -95,19 +98,26 @@ def discover_sources(listings: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
-def _malformed_listing(df: DataFrame):
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in LISTING_FIELDS])
-    header = reduce(lambda a, b: a & b, [F.col(c) == F.lit(c.upper()) for c in LISTING_FIELDS])
-    reason = (
-        F.when(any_null, F.lit("short line: a field is missing"))
+def _null_count(fields: list[str]) -> F.Column:
+    """Number of NULL fields, as one array expression rather than an OR chain
+    (long boolean chains slow the optimizer's constraint inference down)."""
+    return F.lit(len(fields)) - F.size(F.array_compact(F.array(*[F.col(c) for c in fields])))
+
+
+# A stray header line: every field equals its column name upper-cased.
+_HEADER_TEXT = "\u0001".join(c.upper() for c in LISTING_FIELDS)
+
+
+def _malformed_listing(df: DataFrame | None = None):
+    header = F.concat_ws("\u0001", *[F.col(c) for c in LISTING_FIELDS]) == F.lit(_HEADER_TEXT)
+    return (
+        F.when(_null_count(LISTING_FIELDS) > 0, F.lit("short line: a field is missing"))
         .when(header, F.lit("stray header line"))
     )
-    return reason
 
 
 def _malformed_attribute():
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ATTRIBUTE_FIELDS])
-    return F.when(any_null, F.lit("short line: a field is missing"))
+    return F.when(_null_count(ATTRIBUTE_FIELDS) > 0, F.lit("short line: a field is missing"))
 
 
 def qualify_id(source_id, id_col) -> F.Column:

@@ -23,7 +23,6 @@ VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
     "param", "source", "track", "wbr",
 }
-RAW_TEXT = {"script", "style"}
 
 
 class Node:
@@ -59,9 +58,6 @@ class Node:
                 stack.extend(reversed(n.children))
         return "".join(out)
 
-    def cls(self):
-        return self.attrs.get("class")
-
     def is_(self, tag=None, cls=None, **attrs) -> bool:
         if tag is not None and self.tag != tag:
             return False

@@ -327,7 +327,7 @@ def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> Dat
         *keys, "_at", F.array("_at").alias("_seen"), F.lit(None).cast("string").alias("ending")
     )
     done = None
-    for i in range(max_steps):
+    for _ in range(max_steps):
         s = state.join(step_of, "_at").join(by_url.withColumnRenamed("url", "next_url"), "next_url", "left")
         ending = (
             F.when(F.col("next_url").isNull(), F.lit("end"))

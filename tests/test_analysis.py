@@ -7,9 +7,7 @@ import os
 import unicodedata
 from collections import Counter
 
-import pytest
-
-from bizlist.operators import approx, clusters, similarity
+from bizlist.operators import approx, clusters
 from bizlist.plans import analysis_jobs, merge_jobs
 from bizlist.plans.inputs import repaired_entities
 
@@ -80,7 +78,7 @@ def test_similar_names_brute_force(spark, small_dir):
     for e in ents:
         if e.cp_repaired != "00000":
             by_cp.setdefault(e.cp_repaired, []).append(e)
-    for cp, group in by_cp.items():
+    for group in by_cp.values():
         for i, a in enumerate(group):
             for b in group[i + 1:]:
                 ga, gb = _grams(a.name), _grams(b.name)

@@ -26,10 +26,25 @@ from ..sources.tables import ENTITY_FIELDS
 from . import upsert_log
 
 
+# Stored lines are partitioned by a hash bucket of their key, so re-merging
+# the keys of one batch reads only the buckets that batch touches.  A store
+# keeps the bucket count it was created with (in its ``layout`` table).
+DEFAULT_KEY_BUCKETS = 64
+
+
 class EntityStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int = DEFAULT_KEY_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        layout = upsert_log.read_log(spark, f"{self.root}/layout")
+        if layout is None:
+            spark.createDataFrame([(key_buckets,)], "key_buckets int").write.parquet(f"{self.root}/layout")
+            self.key_buckets = key_buckets
+        else:
+            self.key_buckets = int(layout.first()["key_buckets"])
+
+    def _bucket(self, key) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.key_buckets)).cast("int")
 
     def _log(self, name: str) -> DataFrame | None:
         return upsert_log.read_log(self.spark, f"{self.root}/{name}")
@@ -48,12 +63,16 @@ class EntityStore:
         skipped, so applying the same files twice changes nothing.
         """
         new = lines.join(self.applied_files(), "source_file", "left_anti")
-        keyed = keyed_listings(new, sources)
-        upsert_log.write_batch(keyed, f"{self.root}/lines", batch_id)
+        keyed = keyed_listings(new, sources).withColumn("bucket", self._bucket(F.col("key")))
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/lines/batch_id={batch_id}")
         stored = self._log("lines")
         this_batch = stored.where(F.col("batch_id") == batch_id)
-        touched = this_batch.select("key").distinct()
-        merged = merge_entities(stored.drop("batch_id").join(touched, "key", "left_semi"))
+        touched = this_batch.select("bucket", "key").distinct()
+        # Joining on the partition column lets dynamic partition pruning skip
+        # the buckets this batch did not touch.
+        merged = merge_entities(
+            stored.join(touched, ["bucket", "key"], "left_semi").drop("batch_id", "bucket")
+        )
         upsert_log.write_batch(merged.withColumn("seq", F.lit(batch_id)), f"{self.root}/entities", batch_id)
         files = new.select("source_file").distinct()
         upsert_log.write_batch(files, f"{self.root}/applied", batch_id)

@@ -4,7 +4,9 @@ Lines and contact values form a bipartite graph: an edge joins a listing id
 to each phone or site it carries.  Connected components are found by
 minimum-label propagation over that graph, alternating two grouped
 aggregations (label of a contact value = smallest label of its ids; label
-of an id = smallest label of its values).  No pair of ids is ever emitted:
+of an id = smallest label of its values), followed in each round by a
+pointer jump (an id takes the label of the id its label names), which cuts
+the number of rounds on long chains from their length to about its log.  No pair of ids is ever emitted:
 a switchboard shared by a million lines is one value with a million edges,
 aggregated map-side.  Each round's labels are written below the checkpoint
 root, so lineage stays short and a lost executor recomputes one round only.
@@ -39,10 +41,15 @@ def connected_clusters(keyed: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         value_labels = edges.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
+        propagated = labels.join(offered, "id", "left").select(
+            "id", "label", F.least("label", F.coalesce("offer", "label")).alias("_new")
+        )
+        # Pointer jump: the label of the id named by the new label.
+        jump = labels.select(F.col("id").alias("_new"), F.col("label").alias("_jump"))
+        updated = propagated.join(jump, "_new", "left").select(
             "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
+            F.least("_new", F.coalesce("_jump", "_new")).alias("label"),
+            (F.least("_new", F.coalesce("_jump", "_new")) < F.col("label")).alias("_changed"),
         )
         updated = materialize(updated, "cluster-labels")
         labels = updated.select("id", "label")

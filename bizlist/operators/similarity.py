@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import norm
+from ..sources.tables import materialize
 
 
 def trigram_sets(df: DataFrame, text: str) -> DataFrame:
@@ -41,6 +42,9 @@ def similar_names(entities: DataFrame, threshold_num: int = 4, threshold_den: in
         entities.where(F.col("cp_repaired") != "00000").select("key", "name", F.col("cp_repaired").alias("cp")),
         "name",
     ).where(F.size("grams") > 0)
+    # The trigram sets feed both the frequency count and the candidate
+    # generation: write them once.
+    base = materialize(base, "name-trigrams")
     # Global trigram order: rarest first, ties by text.
     freq = base.select(F.explode("grams").alias("g")).groupBy("g").agg(F.count(F.lit(1)).alias("f"))
     size = F.size("grams")

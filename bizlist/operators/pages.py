@@ -314,17 +314,59 @@ def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> Dat
 
     Starts at the search's page 1 (smallest page id) and follows next links
     to the stored result page with that url (smallest page id).  Ends with
-    ``end`` (no next link), ``missing`` (url not stored) or ``cycle``.  The
-    frontier holds one row per unfinished search; each step's frontier and
-    finished walks are written below the checkpoint root, cutting lineage.
+    ``end`` (no next link), ``missing`` (url not stored) or ``cycle``.
+
+    Chains are resolved by pointer jumping: every page keeps the page it
+    reaches after 2^k steps and the steps taken, end pages pointing to
+    themselves, so ``k`` rounds resolve every chain of up to 2^k pages.
+    Only searches whose walk is still open after enough rounds to cover all
+    pages (they run into a cycle) are walked step by step.
     """
     keys = ["profile", "search", "partition_id"]
     pages = materialize(result_fields.select("page_id", *keys, "page_no", "url", "next_url"), "chain-pages")
     by_url = pages.groupBy("url").agg(F.min("page_id").alias("_to"))
+    linked = pages.join(by_url.withColumnRenamed("url", "next_url"), "next_url", "left")
+    ending = F.when(F.col("next_url").isNull(), F.lit("end")).when(F.col("_to").isNull(), F.lit("missing"))
+    # A self-link is already a repeat: it is left to the stepwise walk.
+    state = linked.select(
+        "page_id",
+        F.coalesce("_to", "page_id").alias("at"),
+        F.when(ending.isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("hops"),
+        ending.alias("ending"),
+    )
+    terminal = state.select(F.col("page_id").alias("at"), F.col("ending").alias("_end"))
+    n = pages.count()
+    rounds = max(1, n.bit_length())
+    state = materialize(state, "chain-jump")
+    for _ in range(rounds):
+        nxt = state.select(F.col("page_id").alias("at"), F.col("at").alias("_at2"), F.col("hops").alias("_h2"))
+        state = materialize(
+            state.join(nxt, "at").select(
+                "page_id", F.col("_at2").alias("at"), (F.col("hops") + F.col("_h2")).alias("hops"), "ending"
+            ),
+            "chain-jump",
+        )
+    resolved = state.join(terminal, "at").where(F.col("_end").isNotNull())
+    starts = pages.where(F.col("page_no") == 1).groupBy(*keys).agg(F.min("page_id").alias("page_id"))
+    page_nos = pages.select(F.col("page_id").alias("at"), F.col("page_no").alias("last_page_no"))
+    done = starts.join(resolved, "page_id").join(page_nos, "at").select(
+        *keys,
+        (F.col("hops") + 1).cast("bigint").alias("pages"),
+        F.col("last_page_no").cast("int"),
+        F.col("_end").alias("ending"),
+    )
+    open_starts = starts.join(resolved.select("page_id"), "page_id", "left_anti")
+    if open_starts.limit(1).count() == 0:
+        return done
+    return done.unionByName(_walk_chains(pages, by_url, open_starts, keys, max_steps))
+
+
+def _walk_chains(pages, by_url, starts, keys, max_steps):
+    """Step-by-step walk for the searches whose chain runs into a cycle."""
     step_of = pages.select(F.col("page_id").alias("_at"), "next_url", F.col("page_no").alias("_at_no"))
-    starts = pages.where(F.col("page_no") == 1).groupBy(*keys).agg(F.min("page_id").alias("_at"))
     state = starts.select(
-        *keys, "_at", F.array("_at").alias("_seen"), F.lit(None).cast("string").alias("ending")
+        *keys, F.col("page_id").alias("_at"), F.array("page_id").alias("_seen"),
+        F.lit(None).cast("string").alias("ending"),
     )
     done = None
     for _ in range(max_steps):
@@ -341,10 +383,13 @@ def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> Dat
             ending.alias("ending"),
             F.col("_at_no"),
         )
-        finished = s.where(F.col("ending").isNotNull()).select(
-            *keys, F.size("_seen").cast("bigint").alias("pages"), F.col("_at_no").cast("int").alias("last_page_no"), "ending"
+        finished = materialize(
+            s.where(F.col("ending").isNotNull()).select(
+                *keys, F.size("_seen").cast("bigint").alias("pages"),
+                F.col("_at_no").cast("int").alias("last_page_no"), "ending",
+            ),
+            "chain-done",
         )
-        finished = materialize(finished, "chain-done")
         done = finished if done is None else done.unionByName(finished)
         state = materialize(s.where(F.col("ending").isNull()).select(*keys, "_at", "_seen", "ending"), "chain-state")
         if state.limit(1).count() == 0:

@@ -98,3 +98,18 @@ def test_pagination_chains(spark, parsed):
             at = by_url[nxt]
         want[key] = (len(seen), by_id[at].page_no, ending)
     assert got == want
+
+
+def test_chain_with_cycle_and_missing(spark):
+    # Made-up result pages: a chain of five, a two-page cycle, and a link
+    # to a page that was never stored.
+    rows = []
+    for i in range(5):
+        rows.append((i, "p", "long", "", i + 1, f"u{i}", f"u{i + 1}" if i < 4 else None))
+    rows += [(10, "p", "loop", "", 1, "c0", "c1"), (11, "p", "loop", "", 2, "c1", "c0")]
+    rows += [(20, "p", "gap", "", 1, "g0", "g9")]
+    fields = spark.createDataFrame(
+        rows, "page_id long, profile string, search string, partition_id string, page_no int, url string, next_url string"
+    )
+    got = {r.search: (r.pages, r.last_page_no, r.ending) for r in ops.pagination_chains(fields).collect()}
+    assert got == {"long": (5, 5, "end"), "loop": (2, 2, "cycle"), "gap": (1, 1, "missing")}

@@ -552,6 +552,39 @@ walk(category_from, cur, seen, hops, done) AS (
 )
 SELECT category_from, cur AS final, CAST(hops AS INTEGER) AS hops FROM walk WHERE done"""
 
+
+_A_NULL = " OR ".join(f"l.{c} IS NULL" for c in ["id"] + _FIELDS.split(", "))
+_A_HEADER = " AND ".join(f"l.{c} = '{c.upper()}'" for c in ["id"] + _FIELDS.split(", "))
+_B_NULL = " OR ".join(f"b.{c} IS NULL" for c in ["id", "type", "raw", "clean", "flag"])
+
+QUARANTINE_EXTRACT_LINES_SQL = "WITH " + SOURCES_CTE + f"""
+SELECT l.source_file, l.id,
+  CASE WHEN {_A_NULL} THEN 'short line: a field is missing' ELSE 'stray header line' END AS reason
+FROM extract_listings l WHERE l.source_file IN (SELECT path_a FROM sources)
+  AND (({_A_NULL}) OR ({_A_HEADER}))
+UNION ALL
+SELECT b.source_file, b.id, 'short line: a field is missing'
+FROM extract_attributes b WHERE b.source_file IN (SELECT path_b FROM sources) AND ({_B_NULL})"""
+
+_COORDS_CTES, _COORDS_SELECT = ITEM_COORDINATES_SQL.split("\nSELECT q.key", 1)
+
+MERGE_RECAP_SQL = _COORDS_CTES + """,
+coords AS (SELECT q.key""" + _COORDS_SELECT + """
+),
+per_source AS (
+  SELECT 'lines:' || s.label AS metric, count(k.id) AS value
+  FROM sources s LEFT JOIN keyed k ON s.source_id = k.source_id GROUP BY s.label
+),
+totals AS (
+  SELECT (SELECT count(*) FROM keyed) AS total, (SELECT count(DISTINCT key) FROM keyed) AS merged,
+         (SELECT count(*) FROM coords WHERE streetview = '1') AS geocoded
+)
+SELECT metric, value FROM per_source
+UNION ALL SELECT 'total', total FROM totals
+UNION ALL SELECT 'merged', merged FROM totals
+UNION ALL SELECT 'duplicates', total - merged FROM totals
+UNION ALL SELECT 'geocoded', geocoded FROM totals"""
+
 ALL = {
     "discover_sources": DISCOVER_SOURCES_SQL,
     "load_keyed_listings": LOAD_KEYED_LISTINGS_SQL,
@@ -597,4 +630,6 @@ ALL = {
     "entity_sources": ENTITY_SOURCES_SQL,
     "repair_ocr_emails": REPAIR_OCR_EMAILS_SQL,
     "category_map_closure": CATEGORY_MAP_CLOSURE_SQL,
+    "quarantine_extract_lines": QUARANTINE_EXTRACT_LINES_SQL,
+    "merge_recap": MERGE_RECAP_SQL,
 }

@@ -42,9 +42,11 @@ def _spread(pages: DataFrame) -> DataFrame:
     if pages.isStreaming:
         return pages
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if pages.rdd.getNumPartitions() >= n:
+    try:
+        splits = pages.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the scan's splits
         return pages
-    return pages.repartition(n, "page_id")
+    return pages if splits >= n else pages.repartition(n, "page_id")
 
 
 def result_page_fields(pages: DataFrame) -> DataFrame:

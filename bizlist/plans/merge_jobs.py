@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import merge
 from ..sources import extracts
-from ..sources.tables import ENTITY_FIELDS
+from ..sources.tables import ENTITY_FIELDS, materialize
 from .inputs import merge_inputs, repaired_entities
 
 
@@ -54,7 +54,7 @@ def origin_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.ordering import with_rank
 
     m = merge_inputs(spark, base_dir)
-    entities = m.entities()
+    entities = materialize(m.entities(), "origin-entities")
     provenance = merge.entity_sources(m.keyed, entities, m.sources)
     # One label per extract pair: a list of file names, not of data rows.
     labels = [r["label"] for r in m.sources.orderBy("source_id").select("label").collect()]

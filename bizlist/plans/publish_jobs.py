@@ -31,8 +31,10 @@ def geo_ancestor_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Location rows, published as the ``locations`` view."""
     slugs = geography.geo_slugs(read_table(spark, base_dir, "geo_nodes"))
-    entities = repaired_entities(spark, base_dir)
-    return publish_view(geography.used_locations(slugs, entities.select("cp_repaired")), "locations")
+    # The used postcodes (at most one per geo id) feed three lookups: write
+    # them once rather than merging three times.
+    used = materialize(repaired_entities(spark, base_dir).select("cp_repaired").distinct(), "used-postcodes")
+    return publish_view(geography.used_locations(slugs, used), "locations")
 
 
 def phone_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,14 +32,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it.  When the
+    Jobs that cut lineage (written tables) or keep streaming state write
+    below it.  When the
     session names none, a local-mode session (one machine) gets a fresh
     scratch folder and a cluster session uses the warehouse folder, which is
     shared storage; the choice is stored back into the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if spark.sparkContext.master.startswith("local"):
+        if spark.conf.get("spark.master", "").startswith("local"):
             import tempfile
 
             root = tempfile.mkdtemp(prefix="bizlist-checkpoints-")
@@ -47,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -63,6 +63,15 @@ def origin_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("id", "merge_key", "name", "address", "cp", *labels, "rank")
 
 
+def merged_file_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position of every merged business in the merged file: département
+    (first two postcode characters), collated name, then id."""
+    from ..operators.ordering import with_rank
+
+    ranked = with_rank(merge_inputs(spark, base_dir).entities(), merge.merged_file_order())
+    return ranked.select("key", "id", "rank")
+
+
 def merge_recap(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.publish import item_coordinates
     from ..sources.tables import read_table

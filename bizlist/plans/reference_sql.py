@@ -585,6 +585,10 @@ UNION ALL SELECT 'merged', merged FROM totals
 UNION ALL SELECT 'duplicates', total - merged FROM totals
 UNION ALL SELECT 'geocoded', geocoded FROM totals"""
 
+MERGED_FILE_ORDER_SQL = f"""WITH {KEYED_CTE},
+e AS (SELECT key, min(id) AS id, {_ci_max('name')} AS name, {_ci_max('cp')} AS cp FROM keyed GROUP BY key)
+SELECT key, id, row_number() OVER (ORDER BY substr(cp, 1, 2), {_fold('name')}, id) AS rank FROM e"""
+
 ALL = {
     "discover_sources": DISCOVER_SOURCES_SQL,
     "load_keyed_listings": LOAD_KEYED_LISTINGS_SQL,
@@ -632,4 +636,5 @@ ALL = {
     "category_map_closure": CATEGORY_MAP_CLOSURE_SQL,
     "quarantine_extract_lines": QUARANTINE_EXTRACT_LINES_SQL,
     "merge_recap": MERGE_RECAP_SQL,
+    "merged_file_order": MERGED_FILE_ORDER_SQL,
 }

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.merge import merge_entities
 from ..sources.extracts import keyed_listings
-from ..sources.tables import ENTITY_FIELDS
+from ..sources.tables import ENTITY_FIELDS, materialize
 from . import upsert_log
 
 
@@ -99,6 +99,8 @@ def stream_files_into(
     The stream's checkpoint records consumed files, so a restart does not
     reapply them; the store's own applied-file log guards replays too."""
     spark = store.spark
+    # The source numbering is read by every batch: write it once.
+    sources = materialize(sources, "stream-sources")
     schema = spark.read.option("recursiveFileLookup", "true").parquet(landing).schema
     stream = (
         spark.readStream.schema(schema)

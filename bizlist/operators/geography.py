@@ -40,7 +40,7 @@ def geo_slugs(geo: DataFrame) -> DataFrame:
     )
     nodes = geo.select("id", "name", "parent", slug.alias("slug"))
     parent_slugs = nodes.groupBy(F.col("id").alias("parent")).agg(F.min("slug").alias("slug_parent"))
-    return nodes.join(F.broadcast(parent_slugs), "parent", "left").select(
+    return nodes.join(bounded_broadcast(parent_slugs), "parent", "left").select(
         "id", "name", "parent", "slug", F.coalesce("slug_parent", F.lit("-")).alias("slug_parent")
     )
 

@@ -55,6 +55,7 @@ def with_rank(
             - F.col("_n")
         ).alias("_offset"),
     )
+    # One row per range partition: bounded by the partition count.
     ranked = ordered.join(F.broadcast(offsets), "_part").withColumn(
         "_global", F.col("_offset") + F.col("_local") + F.lit(1)
     )

@@ -303,6 +303,7 @@ def late_pages(pages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
         "_part",
         F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
+    # One row per range partition: bounded by spark.sql.shuffle.partitions.
     joined = ranged.join(F.broadcast(earlier), "_part")
     horizon = F.greatest("_local_max", "_before")
     lag = horizon - F.col("_t")

@@ -8,7 +8,7 @@ merge key that decides which lines describe the same business.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -73,11 +73,10 @@ def discover_sources(listings: DataFrame, attributes: DataFrame) -> DataFrame:
     numbered in code-point order of the A path, and labelled ``TB_`` + the
     path without ``.csv``, ``A_`` written ``_A_``, upper-cased, with every
     character other than ASCII letters and digits turned into ``_``.
-    Returns ``source_id, label, path_a, path_b``.  Numbering ranks only the
-    list of files (range-partitioned, like every ordered output).
+    Returns ``source_id, label, path_a, path_b``.  The numbering window
+    sees one row per extract file (metadata, not lines), so it runs as a
+    single small task.
     """
-    from ..operators.ordering import with_rank
-
     a_files = (
         listings.select(F.col("source_file").alias("path_a"))
         .distinct()
@@ -92,9 +91,11 @@ def discover_sources(listings: DataFrame, attributes: DataFrame) -> DataFrame:
         F.lit("TB_"),
         F.regexp_replace(F.upper(F.regexp_replace(marked, r"\.csv$", "")), "[^A-Za-z0-9]", "_"),
     )
-    numbered = with_rank(pairs.withColumn("label", label), ["path_a"], "_n")
-    return numbered.select(
-        (F.col("_n") - 1).cast("int").alias("source_id"), "label", "path_a", "path_b"
+    return pairs.select(
+        (F.row_number().over(Window.orderBy("path_a")) - 1).cast("int").alias("source_id"),
+        label.alias("label"),
+        "path_a",
+        "path_b",
     )
 
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from bizlist.plans import merge_jobs, publish_jobs, report_jobs
-from bizlist.plans.pipeline import run_merge
+from bizlist.plans.merge_run import run_merge
 
 from fixture_tables import write_fixture
 

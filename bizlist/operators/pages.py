@@ -268,7 +268,8 @@ def search_completeness(result_fields: DataFrame, status: DataFrame, links: Data
         F.count_if(F.col("status") != "ok").alias("not_ok"),
     )
     digits = F.regexp_replace(F.col("f.result_count_text"), "[^0-9]", "")
-    advertised = F.when(digits != "", digits.cast("decimal(38,0)").cast("bigint"))
+    # A count too large for a bigint gives NULL rather than failing the job.
+    advertised = F.when(digits != "", digits.try_cast("bigint"))
     urls = links.join(rp.select("page_id", *keys), "page_id").select(*keys, "url").distinct()
     stored = pages.where(F.col("page_no").isNull()).select("url").distinct().withColumn("stored", F.lit(1))
     per = urls.join(stored, "url", "left").groupBy(*keys).agg(

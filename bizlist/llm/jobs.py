@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import language_id, packing, simhash
+from . import decontamination, language_id, packing, simhash
 
 
 def ranks_file() -> str:
@@ -41,3 +41,16 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = language_id.learn_profiles(language_id.labelled_sample(docs.where(~held_out(docs))))
     told = language_id.identify_language(docs.select("doc_id", "text"), profiles)
     return told.select("doc_id", held_out(told).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's words that occur in runs of ten benchmark words."""
+    found = decontamination.contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language_id, packing, simhash
+from . import decontamination, language_id, packing, repeats, simhash
 
 
 def ranks_file() -> str:
@@ -54,3 +54,10 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an
+    earlier document has."""
+    left = repeats.drop_repeats(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

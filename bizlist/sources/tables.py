@@ -7,6 +7,8 @@ the library names a data folder of its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes a query's shuffle files as soon as it ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` as Parquet below the checkpoint root and reads it back.
 
@@ -64,5 +81,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     the table's real size.  The folder is new for every call.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with _shuffle_files_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

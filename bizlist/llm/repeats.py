@@ -133,15 +133,17 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     words that a document with a smaller key also has."""
     named = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     index = materialize(_anchors(named, window, block, aligned=True), "repeat-index")
-    first = index.groupBy("hash").agg(F.min("doc").alias("first"))
+    # Sums are written before they are joined: Spark can then split a hash that
+    # very many documents share.
+    first = materialize(index.groupBy("hash").agg(F.min("doc").alias("first")), "repeat-index-first")
     hits = materialize(_anchors(named, window, block, aligned=False).join(first, "hash").where("doc > first").drop("first"), "repeat-hits")
-    last = hits.groupBy("hash").agg(F.max("doc").alias("last"))
+    last = materialize(hits.groupBy("hash").agg(F.max("doc").alias("last")), "repeat-hits-last")
     met = index.join(last, "hash").where("doc < last").drop("last")
     spots = hits.union(met).groupBy("doc").agg(F.collect_set("place").alias("places"))
     windows = materialize(_windows(named.join(spots, "doc"), window, block), "repeat-windows")
     content = ["hash", "check"]
-    firsts = windows.groupBy(*content).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    return windows.join(firsts, content).where("doc > first").groupBy("doc").agg(F.collect_set("place").alias("places"))
+    shared = windows.groupBy(*content).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    return windows.join(materialize(shared, "repeat-windows-first"), content).where("doc > first").groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:

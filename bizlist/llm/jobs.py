@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
-from . import decontamination, language_id, packing, repeats, simhash
+from ..sources.tables import fresh_dir, materialize, read_table
+from . import decontamination, language_id, line_quality, packing, repeats, simhash, warc
 
 
 def ranks_file() -> str:
@@ -61,3 +61,30 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     earlier document has."""
     left = repeats.drop_repeats(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality counts, and whether it is mostly content."""
+    docs = read_table(spark, base_dir, "documents")
+    model = line_quality.learn_lines(docs, read_table(spark, base_dir, "labels"))
+    judged = line_quality.judge_documents(docs, model)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored page as read back from WARC archives written for it."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), folder)
+
+    def page(record_id: str):
+        return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).cast("long")
+
+    read = warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+    )
+    records = materialize(read, "archived-pages")
+    responses = records.where("refers_to is null")
+    revisits = records.where("refers_to is not null").drop("payload_bytes")
+    sizes = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes")
+    return responses.unionByName(revisits.join(sizes, "refers_to", "left"))

@@ -36,8 +36,8 @@ def item_windows(items: DataFrame, key: str, text: str, window_words: int) -> Da
     words of a shorter one."""
     split = items.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("item"), words(F.col(text)).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda at: F.slice("words", at, window_words))
-    return split.where(F.size("words") > 0).select("item", F.explode(windows).alias("window")).distinct()
+    spread = split.where(F.size("words") > 0).select("item", "words", F.explode(starts).alias("at"))
+    return spread.select("item", F.slice("words", F.col("at"), F.lit(window_words)).alias("window")).distinct()
 
 
 def _blocks(table: DataFrame, key: str, rows: int) -> Iterator[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import fresh_dir, materialize, read_table
-from . import decontamination, language_id, line_quality, packing, repeats, simhash, warc
+from . import decontamination, language_id, licence_scan, line_quality, packing, repeats, secret_scan, simhash, warc
 
 
 def ranks_file() -> str:
@@ -88,3 +88,13 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     revisits = records.where("refers_to is not null").drop("payload_bytes")
     sizes = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes")
     return responses.unionByName(revisits.join(sizes, "refers_to", "left"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every credential-like string in the documents, judged."""
+    return secret_scan.scan_secrets(read_table(spark, base_dir, "documents"))
+
+
+def licence_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage of a document that states a known licence."""
+    return licence_scan.scan_licences(read_table(spark, base_dir, "documents"))

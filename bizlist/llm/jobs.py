@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import fresh_dir, materialize, read_table
-from . import decontamination, language_id, licence_scan, line_quality, packing, repeats, secret_scan, simhash, warc
+from . import decontamination, language_id, licence_scan, line_quality, lm_scoring, packing, repeats, secret_scan, simhash, warc
 
 
 def ranks_file() -> str:
@@ -98,3 +98,12 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passage of a document that states a known licence."""
     return licence_scan.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's loss under a model of the documents labelled as good
+    quality, less that under a model of all documents."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, base_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
+    model = lm_scoring.learn_difference(docs.join(good, "doc_id", "left"))
+    return lm_scoring.score_documents(docs, model)

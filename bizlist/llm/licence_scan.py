@@ -38,9 +38,13 @@ TEMPLATES = (
 """Licence names with the statements and notices that announce them."""
 
 
+_BETWEEN_WORDS = r"[^a-z0-9\u00c0-\u1fff\u2c00-\uffff]+"
+"""ASCII signs, Latin-1 signs, general punctuation and symbols."""
+
+
 def normalised_words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), _BETWEEN_WORDS), "")
 
 
 def word_pairs(words: Column) -> Column:
@@ -68,7 +72,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     passages = (
         lines.union(paragraphs.where(F.trim("passage", F.lit("\n")).contains("\n")))
         .withColumn("words", normalised_words(F.col("passage")))
-        .where(F.size("words") > fewest)
+        .where((F.size("words") > fewest) & (F.size(F.array_distinct("words")) <= largest + 1))  # as many pairs, less one, at least
         .withColumn("pairs", word_pairs(F.col("words")))
         .where(F.size("pairs").between(fewest, largest))
         .select("_key", "line", "passage", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))

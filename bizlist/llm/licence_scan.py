@@ -2,8 +2,9 @@
 
 Texts and templates are normalised to lower-case words.  A passage bears a
 licence if the Dice coefficient of its word pairs and a template's reaches a
-threshold.  As that bounds how far the two may differ in size, most passages
-are ruled out by their number of pairs alone.
+threshold.  That bounds how far the two may differ in size, and how many of
+the template's pairs may be missing: a text without any of its telling words
+is ruled out at once, and most other passages by their number of pairs.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ def word_pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, last), F.slice(words, 2, last), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(words: list[str], missing: float) -> set[str]:
+    """Words, longest first, in more of the pairs than the share ``missing``."""
+    pairs, chosen = set(zip(words, words[1:])), set()
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        if sum(not chosen.isdisjoint(p) for p in pairs) > missing * len(pairs):
+            break
+        chosen.add(word)
+    return chosen
+
+
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """``key, line, licence, dice, passage`` for each passage that bears a
     licence.
@@ -63,17 +74,18 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     """
     least, most = threshold / (2 - threshold), (2 - threshold) / threshold
     stated = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
-    known = stated.select("template", "licence", word_pairs(normalised_words(F.col("text"))).alias("own"))
+    known = stated.withColumn("words", normalised_words(F.col("text"))).withColumn("own", word_pairs(F.col("words")))
     fewest, largest = known.agg(F.min(F.size("own")) * least, F.max(F.size("own")) * most).first()
+    telling = sorted(set().union(*(telling_words(r["words"], 1 - least) for r in known.select("words").collect())))
 
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    lines = rows.select("_key", F.posexplode(F.split("_text", "\n")).alias("line", "passage"))
-    paragraphs = rows.select("_key", F.lit(None).cast("int").alias("line"), F.explode(F.split("_text", r"\n\s*\n")).alias("passage"))
+    lines = F.transform(F.split("_text", "\n"), lambda p, i: F.struct(i.alias("line"), p.alias("passage")))
+    paragraphs = F.filter(F.split("_text", r"\n\s*\n"), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    unnumbered = F.transform(paragraphs, lambda p: F.struct(F.lit(None).cast("int").alias("line"), p.alias("passage")))
     passages = (
-        lines.union(paragraphs.where(F.trim("passage", F.lit("\n")).contains("\n")))
-        .withColumn("words", normalised_words(F.col("passage")))
-        .where((F.size("words") > fewest) & (F.size(F.array_distinct("words")) <= largest + 1))  # as many pairs, less one, at least
-        .withColumn("pairs", word_pairs(F.col("words")))
+        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+        .where(F.arrays_overlap(normalised_words(F.col("_text")), F.lit(telling)))
+        .select("_key", F.inline(F.concat(lines, unnumbered)))
+        .withColumn("pairs", word_pairs(normalised_words(F.col("passage"))))
         .where(F.size("pairs").between(fewest, largest))
         .select("_key", "line", "passage", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
     )

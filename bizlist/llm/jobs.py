@@ -103,7 +103,6 @@ def licence_statements(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's loss under a model of the documents labelled as good
     quality, less that under a model of all documents."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, base_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    model = lm_scoring.learn_difference(docs.join(good, "doc_id", "left"))
-    return lm_scoring.score_documents(docs, model)
+    docs = read_table(spark, base_dir, "documents")
+    good = read_table(spark, base_dir, "labels").where("quality = 1")
+    return lm_scoring.score_documents(docs, lm_scoring.learn_difference(docs, good))

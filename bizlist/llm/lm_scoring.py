@@ -74,9 +74,9 @@ class LossDifference:
         return float(np.where(self.pairs[at] == codes, self.of_pairs[at], self.of_words[codes % len(self.of_words)]).mean())
 
 
-def learn_difference(docs: DataFrame, text: str = "text", is_target: str = "is_target", size: int = VOCABULARY_SIZE, pairs: int = PAIRS, mix: float = 0.5) -> LossDifference:
-    """Counts all ``docs`` for the background model and those with a true
-    ``is_target`` for the target model.  A word's probability mixes the
+def learn_difference(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text", size: int = VOCABULARY_SIZE, pairs: int = PAIRS, mix: float = 0.5) -> LossDifference:
+    """Counts all ``docs`` for the background model, and those whose ``key`` is
+    in ``targets`` for the target model.  A word's probability mixes the
     pair's share, by ``mix``, with the word's own, one count added."""
     numbers = {w: i for i, w in enumerate(vocabulary(docs, text, size), 1)}
     width = len(numbers) + 1
@@ -92,7 +92,9 @@ def learn_difference(docs: DataFrame, text: str = "text", is_target: str = "is_t
             n_target = np.bincount(where[len(other) :], minlength=len(codes))
             yield pa.RecordBatch.from_pydict({"pair": codes, "n": n, "n_target": n_target})
 
-    counted = docs.select(text, is_target).mapInArrow(count, "pair long, n long, n_target long")
+    # The targets may grow with the documents, so they are never broadcast.
+    marked = targets.select(key, F.lit(True).alias("_target")).distinct().hint("merge")
+    counted = docs.select(key, text).join(marked, key, "left").select(text, "_target").mapInArrow(count, "pair long, n long, n_target long")
     counts = materialize(counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pair-counts")
 
     def by(number) -> np.ndarray:

@@ -27,23 +27,23 @@ def plain_scores(texts, targets, mix=0.5):
 
 def test_against_plain_models(spark):
     texts = [prose(i, 60, 40 if i % 2 else 80) for i in range(12)] + [None, "", "Same same SAME", "same", prose(99, 30_000, 30), prose(3, 60)]
-    docs = documents(spark, texts).selectExpr("*", "doc_id % 2 = 1 as is_target", "'x' as n_words", "'y' as word").repartition(3)
-    rows = {r["doc_id"]: r for r in score_documents(docs, learn_difference(docs)).collect()}
+    docs = documents(spark, texts).selectExpr("*", "'x' as n_words", "'y' as word", "'z' as _key").repartition(3)
+    rows = {r["doc_id"]: r for r in score_documents(docs, learn_difference(docs, docs.where("doc_id % 2 = 1"))).collect()}
     for i, expected in enumerate(plain_scores(texts, [i % 2 for i in range(len(texts))])):
         assert rows[i]["n_words"] == len((texts[i] or "").split())
         assert rows[i]["loss_difference"] == (None if expected is None else pytest.approx(expected, abs=1e-4))
 
 
 def test_empty_tables_and_no_target(spark):
-    docs = documents(spark, ["a b", None]).selectExpr("*", "cast(null as boolean) as is_target")
-    assert score_documents(docs.where("false"), learn_difference(docs.where("false"))).count() == 0
-    assert score_documents(docs, learn_difference(docs)).count() == 2
+    docs = documents(spark, ["a b", None])
+    none = docs.where("false")
+    assert score_documents(none, learn_difference(none, docs)).count() == 0
+    assert score_documents(docs, learn_difference(docs, none)).count() == 2
 
 
 def test_held_out_quality(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
-    known = labels.where("doc_id % 4 <> 0 and quality = 1").selectExpr("doc_id", "true as is_target")
-    model = learn_difference(docs.join(known, "doc_id", "left"))
+    model = learn_difference(docs, labels.where("doc_id % 4 <> 0 and quality = 1"))
     rows = score_documents(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     good, poor = ([r["loss_difference"] for r in rows if r["quality"] == q] for q in (1, 0))
     assert sum(g < p for g in good for p in poor) > 0.8 * len(good) * len(poor)

@@ -32,13 +32,13 @@ def contact_edges(keyed: DataFrame) -> DataFrame:
     )
 
 
-def connected_clusters(keyed: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_clusters(keyed: DataFrame) -> DataFrame:
     """``id, cluster, size``: the smallest id of each id's component and the
     component's number of ids.  Ids without edges are clusters of one."""
     ids = keyed.select("id").distinct()
     edges = materialize(contact_edges(keyed), "cluster-edges")
     labels = materialize(ids.select("id", F.col("id").alias("label")), "cluster-labels")
-    for _ in range(max_rounds):
+    while True:
         value_labels = edges.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
         propagated = labels.join(offered, "id", "left").select(

@@ -2,7 +2,7 @@
 
 The tree (regions, départements, postcodes) has a fixed size of a few
 thousand nodes whatever the number of listings, so it is joined by
-broadcast after a row-count check; every job falls back to a shuffle join
+broadcast after a check of its size; every job falls back to a shuffle join
 if a tree ever exceeds the bound.
 """
 
@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold, slugify
+from .chains import follow_links
 from .ordering import with_rank
 
 # Largest dimension table the jobs ship to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows.
-
-    Counting a dimension table is cheap (Parquet footers, or a small scan);
-    above the limit the join stays a shuffle join.
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its values take at most ``limit``
+    bytes as text, with 16 more for each; above, the join stays a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    size = F.octet_length(F.to_json(F.struct(*df.columns))) + 16 * len(df.columns)
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
 def geo_slugs(geo: DataFrame) -> DataFrame:
@@ -106,49 +106,20 @@ def used_locations(slugs: DataFrame, postcodes: DataFrame) -> DataFrame:
     return ranked.select("slug", "name", "description", "parent", "rank")
 
 
-def ancestor_paths(geo: DataFrame, max_depth: int = 64) -> DataFrame:
+def ancestor_paths(geo: DataFrame) -> DataFrame:
     """Each distinct id's chain of ancestors up to its root.
 
     The parent of an id is the smallest parent among its rows.  The walk
     stops when the parent is ``-`` (``root``), is no geo id (``dangling``)
     or is already on the path (``cycle``).  Returns
-    ``id, path, depth, top, ending``.  The tree is a fixed-size dimension:
-    each step is one broadcast join, repeated while some walk is unfinished.
+    ``id, path, depth, top, ending``.
     """
-    parents = geo.groupBy("id").agg(F.min("parent").alias("_next"))
-    ids = parents.select(F.col("id").alias("_next"), F.lit(True).alias("_next_is_id"))
-    lookup = bounded_broadcast(
-        parents.join(ids, "_next", "left").select(
-            F.col("id").alias("_at"), "_next", F.coalesce("_next_is_id", F.lit(False)).alias("_ok")
-        )
-    )
-    state = parents.select(
-        "id",
-        F.array("id").alias("ids"),
-        F.col("id").alias("_at"),
-        F.lit(None).cast("string").alias("ending"),
-    )
-    for _ in range(max_depth):
-        step = state.join(lookup, "_at", "left")
-        nxt = F.col("_next")
-        ending = (
-            F.when(F.col("ending").isNotNull(), F.col("ending"))
-            .when(nxt == "-", F.lit("root"))
-            .when(~F.col("_ok"), F.lit("dangling"))
-            .when(F.array_contains("ids", nxt), F.lit("cycle"))
-        )
-        state = step.select(
-            "id",
-            F.when(ending.isNull(), F.concat("ids", F.array(nxt))).otherwise(F.col("ids")).alias("ids"),
-            F.when(ending.isNull(), nxt).otherwise(F.col("_at")).alias("_at"),
-            ending.alias("ending"),
-        )
-        if state.where(F.col("ending").isNull()).limit(1).count() == 0:
-            break
-    return state.select(
+    walks = follow_links(geo.groupBy("id").agg(F.min("parent").alias("next")))
+    ending = F.when(F.col("ending") == "cycle", "cycle").when(F.col("next") == "-", "root").otherwise("dangling")
+    return walks.select(
         "id",
-        F.array_join("ids", ">").alias("path"),
-        (F.size("ids") - 1).cast("int").alias("depth"),
-        F.element_at("ids", -1).alias("top"),
-        F.coalesce("ending", F.lit("unfinished")).alias("ending"),
+        F.array_join("path", ">").alias("path"),
+        (F.size("path") - 1).cast("int").alias("depth"),
+        F.element_at("path", -1).alias("top"),
+        ending.alias("ending"),
     )

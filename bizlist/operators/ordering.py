@@ -2,9 +2,10 @@
 
 ``Window.orderBy(...)`` with no partition moves every row to a single task,
 and ``Window.partitionBy(g)`` does the same for a hot group.  ``with_rank``
-instead range-partitions the rows on the full sort key, numbers them inside
-each partition in the same stage, and adds per-partition offsets computed
-from a table with one row per partition.
+instead range-partitions the rows on the full sort key and writes them once,
+numbered inside each partition.  Partition sizes, offsets and group starts all
+come from that written table: computing the partitions anew would draw other
+boundaries.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -39,12 +42,13 @@ def with_rank(
     n = max(int(parts), 1)
     # monotonically_increasing_id() holds the partition index in its upper
     # bits and the row's position within the partition in the lower 33.
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))),
+        "ranked",
     )
     # One row per partition: its row count and the rows of all earlier ones.
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

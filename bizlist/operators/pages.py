@@ -32,21 +32,10 @@ def joined(arr: Column) -> Column:
     return strip_ws(F.array_join(arr, "¤"))
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least ``spark.sql.shuffle.partitions`` tasks.
-
-    Parsing is the costly Python step; a large table already arrives in many
-    splits, but a small one may be a single split, which would parse every
-    page in one task.  Streaming frames are left as they arrive.
-    """
-    if pages.isStreaming:
-        return pages
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        splits = pages.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: keep the scan's splits
-        return pages
-    return pages if splits >= n else pages.repartition(n, "page_id")
+def _parsed_once(fields: DataFrame, purpose: str) -> DataFrame:
+    """Parser output written before use: parsing is the costly step, and most
+    jobs read its result several times.  Streams pass through."""
+    return fields if fields.isStreaming else materialize(fields, purpose)
 
 
 def result_page_fields(pages: DataFrame) -> DataFrame:
@@ -54,10 +43,8 @@ def result_page_fields(pages: DataFrame) -> DataFrame:
     page's ``profile, search, partition_id, page_no, url``.  Works on batch
     and streaming frames alike: no join back to the pages is needed."""
     result = pages.where(F.col("page_no").isNotNull())
-    result = _spread(result.select("page_id", "profile", "search", "partition_id", "page_no", "url", "html"))
-    return result.mapInArrow(
-        html_fields.result_batches, html_fields.RESULT_SCHEMA
-    )
+    result = result.select("page_id", "profile", "search", "partition_id", "page_no", "url", "html")
+    return _parsed_once(result.mapInArrow(html_fields.result_batches, html_fields.RESULT_SCHEMA), "result-pages")
 
 
 result_page_fields_stream = result_page_fields
@@ -67,10 +54,8 @@ def detail_page_fields(pages: DataFrame) -> DataFrame:
     """Parser output for every detail page (``page_no`` NULL), with the
     page's ``profile, search, partition_id, url``."""
     detail = pages.where(F.col("page_no").isNull())
-    detail = _spread(detail.select("page_id", "profile", "search", "partition_id", "url", "html"))
-    return detail.mapInArrow(
-        html_fields.detail_batches, html_fields.DETAIL_SCHEMA
-    )
+    detail = detail.select("page_id", "profile", "search", "partition_id", "url", "html")
+    return _parsed_once(detail.mapInArrow(html_fields.detail_batches, html_fields.DETAIL_SCHEMA), "detail-pages")
 
 
 # -- result pages --------------------------------------------------------
@@ -298,7 +283,8 @@ def late_pages(pages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     t = pages.select("page_id", "profile", "fetched_at", F.unix_micros("fetched_at").alias("_t"))
     ranged = t.repartitionByRange(n, "page_id").withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local_max", F.max("_t").over(local))
+    # Written once: computing the ranges anew would draw other boundaries.
+    ranged = materialize(ranged.withColumn("_local_max", F.max("_t").over(local)), "page-ranges")
     part_max = ranged.groupBy("_part").agg(F.max("_t").alias("_pmax"))
     earlier = part_max.select(
         "_part",
@@ -313,7 +299,7 @@ def late_pages(pages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     )
 
 
-def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def pagination_chains(result_fields: DataFrame) -> DataFrame:
     """How far each search's stored result pages chain through next links.
 
     Starts at the search's page 1 (smallest page id) and follows next links
@@ -362,10 +348,10 @@ def pagination_chains(result_fields: DataFrame, max_steps: int = 100_000) -> Dat
     open_starts = starts.join(resolved.select("page_id"), "page_id", "left_anti")
     if open_starts.limit(1).count() == 0:
         return done
-    return done.unionByName(_walk_chains(pages, by_url, open_starts, keys, max_steps))
+    return done.unionByName(_walk_chains(pages, by_url, open_starts, keys))
 
 
-def _walk_chains(pages, by_url, starts, keys, max_steps):
+def _walk_chains(pages, by_url, starts, keys):
     """Step-by-step walk for the searches whose chain runs into a cycle."""
     step_of = pages.select(F.col("page_id").alias("_at"), "next_url", F.col("page_no").alias("_at_no"))
     state = starts.select(
@@ -373,7 +359,7 @@ def _walk_chains(pages, by_url, starts, keys, max_steps):
         F.lit(None).cast("string").alias("ending"),
     )
     done = None
-    for _ in range(max_steps):
+    while True:
         s = state.join(step_of, "_at").join(by_url.withColumnRenamed("url", "next_url"), "next_url", "left")
         ending = (
             F.when(F.col("next_url").isNull(), F.lit("end"))

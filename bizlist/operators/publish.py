@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import format_address, geo_tags, geocode_query, is_hit, reply_fields
 from ..functions.text import WS_RUN, clean_field, fold, slugify
-from ..sources.tables import materialize
 from .geography import bounded_broadcast
 from .ordering import with_rank
 
@@ -102,12 +101,7 @@ def item_geo_tags(coords: DataFrame) -> DataFrame:
     return hits.select("key", geo_tags(F.col("query"), F.col("latitude"), F.col("longitude")).alias("tags"))
 
 
-# Largest name group that one task numbers on its own; above it the
-# numbering is spread over range partitions.
-SLUG_GROUP_LIMIT = 2_000_000
-
-
-def assign_slugs(entities: DataFrame, pure: bool = False, group_limit: int = SLUG_GROUP_LIMIT) -> DataFrame:
+def assign_slugs(entities: DataFrame, pure: bool = False) -> DataFrame:
     """A post name per business: namesakes get the postcode, then a counter.
 
     Within one bare slug, rows are ordered by collated name, repaired
@@ -116,11 +110,8 @@ def assign_slugs(entities: DataFrame, pure: bool = False, group_limit: int = SLU
     one counter ``n`` from 0 per bare slug.  With ``pure``, every row gets
     the bare slug.
 
-    One aggregation measures the largest bare-slug group.  Below
-    ``group_limit`` rows, windows partitioned by the bare slug number the
-    rows after a single shuffle; above it (a very common or empty name), the
-    positions come from range-partitioned ranks that spread a group over
-    many tasks.  Returns ``key, post_name``.
+    The positions come from range-partitioned ranks, which spread a very
+    common or empty name over many tasks.  Returns ``key, post_name``.
     """
     base = entities.select(
         "key",
@@ -133,19 +124,7 @@ def assign_slugs(entities: DataFrame, pure: bool = False, group_limit: int = SLU
     if pure:
         return base.select("key", F.col("bare").alias("post_name"))
     order = ["_fn", "cp_repaired", "id"]
-    largest = base.groupBy("bare").count().agg(F.max("count")).first()[0] or 0
-    if largest <= group_limit:
-        by_bare = Window.partitionBy("bare").orderBy(*order)
-        running = by_bare.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        by_pc = Window.partitionBy("bare", "pc").orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        k = base.withColumn("rn", F.row_number().over(by_bare)).withColumn(
-            "k", F.when(F.col("rn") > 1, F.count(F.when(F.col("rn") > 1, 1)).over(by_pc))
-        )
-        out = k.withColumn("n1", F.sum(F.when((F.col("rn") > 1) & (F.col("k") > 1), 1)).over(running))
-    else:
-        out = _spread_slug_positions(base, order)
+    out = _spread_slug_positions(base, order)
     post = (
         F.when(F.col("rn") == 1, F.col("bare"))
         .when(F.col("k") == 1, F.col("pc"))
@@ -159,11 +138,9 @@ def _spread_slug_positions(base: DataFrame, order: list[str]) -> DataFrame:
 
     ``rn`` is the position in the bare group; ``k`` the position among the
     group's later rows with the same postcode slug; ``n1`` the running count
-    of rows that get a counter.  Three ranking passes; lineage is cut after
-    each by a table written below the checkpoint root.
+    of rows that get a counter.
     """
-    rn = materialize(with_rank(materialize(base, "slug-base"), order, "rn", group=["bare"]), "slug-rn")
-    pos = materialize(with_rank(rn, order, "pos", group=["bare", "pc"]), "slug-pos")
+    pos = with_rank(with_rank(base, order, "rn", group=["bare"]), order, "pos", group=["bare", "pc"])
     first_pc = pos.where(F.col("rn") == 1).select("bare", F.col("pc").alias("_first_pc"))
     k = pos.join(first_pc, "bare", "left").withColumn(
         "k",

@@ -1,14 +1,11 @@
 """National-run jobs: planning, resuming and consolidating searches.
 
-``plan_searches`` and ``resume_pending_searches`` take one search request
-(profile, term, location); ``plan_all_requests`` and ``resume_all_requests``
-run every request the shard log knows of, so their work grows with the log.
+``plan_searches`` and ``resume_pending_searches`` take one search request:
+profile, term and location.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import coverage
@@ -17,7 +14,7 @@ from ..sources.tables import read_table
 
 
 def plan_searches(
-    spark: SparkSession, base_dir: str, profile: str, term: str, location: str,
+    spark: SparkSession, base_dir: str, profile: str = "n118", term: str = "cafés", location: str = "france",
     base_url: str = "", km: int = 0,
 ) -> DataFrame:
     """Partitions of one search request, as a national run plans them."""
@@ -26,7 +23,7 @@ def plan_searches(
 
 
 def resume_pending_searches(
-    spark: SparkSession, base_dir: str, profile: str, term: str, location: str,
+    spark: SparkSession, base_dir: str, profile: str = "n118", term: str = "cafés", location: str = "france",
     base_url: str = "", km: int = 0,
 ) -> DataFrame:
     """The planned partitions of one search still lacking a completed shard pair."""
@@ -34,26 +31,6 @@ def resume_pending_searches(
     return coverage.pending_partitions(plan, read_table(spark, base_dir, "shard_log"))
 
 
-def logged_requests(spark: SparkSession, base_dir: str) -> list[tuple[str, str]]:
-    """(profile, search) pairs of national runs recorded in the shard log:
-    a short list of requests, one per national search."""
-    rows = read_table(spark, base_dir, "shard_log").select("profile", "search").distinct().collect()
-    return sorted((r["profile"], r["search"]) for r in rows)
-
-
-def plan_all_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """National plans of every search the shard log records."""
-    plans = [
-        plan_searches(spark, base_dir, p, s, "france") for p, s in logged_requests(spark, base_dir)
-    ]
-    return reduce(DataFrame.unionByName, plans)
-
-
-def resume_all_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pending partitions of every national search the shard log records."""
-    return coverage.pending_partitions(plan_all_requests(spark, base_dir), read_table(spark, base_dir, "shard_log"))
-
-
 def consolidate_shard_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "stored_pages")
     result = page_ops.result_page_fields(pages)

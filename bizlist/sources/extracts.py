@@ -145,10 +145,10 @@ def keyed_listings(listings: DataFrame, sources: DataFrame) -> DataFrame:
 
     Returns ``source_id, id, merge_key, key`` and the other 21 fields.
     """
-    # The file list is small, but its size is only known at run time: the
-    # adaptive planner broadcasts it when it measures it under the threshold.
+    # One row per extract file.  A shuffle would send all lines of a file to
+    # one task.
     lines = listings.join(
-        sources.select(F.col("path_a").alias("source_file"), "source_id"), "source_file"
+        F.broadcast(sources.select(F.col("path_a").alias("source_file"), "source_id")), "source_file"
     )
     good = lines.where(_malformed_listing(lines).isNull())
     mk = merge_key(F.col("tel1"), F.col("tel2"), F.col("name"))
@@ -170,7 +170,7 @@ def keyed_attributes(attributes: DataFrame, sources: DataFrame, keyed: DataFrame
     clean``.
     """
     lines = attributes.join(
-        sources.select(F.col("path_b").alias("source_file"), "source_id"), "source_file"
+        F.broadcast(sources.select(F.col("path_b").alias("source_file"), "source_id")), "source_file"
     )
     good = lines.where(_malformed_attribute().isNull()).select(
         "source_id",
@@ -195,11 +195,11 @@ def quarantine_lines(listings: DataFrame, attributes: DataFrame, sources: DataFr
     Returns ``source_file, id, reason``; repeats are kept.
     """
     a_lines = listings.join(
-        sources.select(F.col("path_a").alias("source_file")), "source_file", "left_semi"
+        F.broadcast(sources.select(F.col("path_a").alias("source_file"))), "source_file", "left_semi"
     )
     a_bad = a_lines.select("source_file", "id", _malformed_listing(a_lines).alias("reason"))
     b_lines = attributes.join(
-        sources.select(F.col("path_b").alias("source_file")), "source_file", "left_semi"
+        F.broadcast(sources.select(F.col("path_b").alias("source_file"))), "source_file", "left_semi"
     )
     b_bad = b_lines.select("source_file", "id", _malformed_attribute().alias("reason"))
     return a_bad.unionByName(b_bad).where(F.col("reason").isNotNull())

@@ -6,7 +6,7 @@ a time into its own ``batch_id=N`` sub-folder:
 * ``lines``    – keyed listing lines of every applied file;
 * ``entities`` – for each batch, the re-merged businesses whose keys the
   batch touched (merged over all lines stored so far);
-* ``applied``  – the files a batch applied, written last, so a batch that
+* ``applied``  – the parts of files a batch applied, written last, so a batch that
   stopped half-way is redone under the same id and a finished file is
   skipped when offered again.
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import merge_entities
-from ..sources.extracts import keyed_listings
+from ..sources.extracts import keyed_listings, qualify_id
 from ..sources.tables import ENTITY_FIELDS, materialize
 from . import upsert_log
 
@@ -49,21 +49,27 @@ class EntityStore:
     def _log(self, name: str) -> DataFrame | None:
         return upsert_log.read_log(self.spark, f"{self.root}/{name}")
 
-    def applied_files(self) -> DataFrame:
+    def applied_parts(self) -> DataFrame:
         log = self._log("applied")
         if log is None:
-            return self.spark.createDataFrame([], "source_file string")
-        return log.select("source_file").distinct()
+            return self.spark.createDataFrame([], "part string")
+        return log.select("part").distinct()
 
     def apply(self, lines: DataFrame, sources: DataFrame, batch_id: int) -> None:
         """Upserts the businesses touched by new extract lines.
 
         ``lines`` are raw listing lines (``source_file`` and the 22 fields);
-        ``sources`` numbers all extract pairs.  Files already applied are
-        skipped, so applying the same files twice changes nothing.
+        ``sources`` numbers all extract pairs.  ``lines`` may name in ``part``
+        what of an extract file they are; without it they are whole files.
+        Parts already applied are skipped, so applying them twice changes
+        nothing.
         """
-        new = lines.join(self.applied_files(), "source_file", "left_anti")
-        keyed = keyed_listings(new, sources).withColumn("bucket", self._bucket(F.col("key")))
+        if "part" not in lines.columns:
+            lines = lines.withColumn("part", F.col("source_file"))
+        new = lines.join(self.applied_parts(), "part", "left_anti")
+        files = F.broadcast(sources.select("source_id", F.col("path_a").alias("source_file")))
+        keyed = keyed_listings(new, sources).withColumn("bucket", self._bucket(F.col("key"))).join(files, "source_id")
+        upsert_log.write_batch(files, f"{self.root}/sources", batch_id)
         keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/lines/batch_id={batch_id}")
         stored = self._log("lines")
         this_batch = stored.where(F.col("batch_id") == batch_id)
@@ -71,17 +77,28 @@ class EntityStore:
         # Joining on the partition column lets dynamic partition pruning skip
         # the buckets this batch did not touch.
         merged = merge_entities(
-            stored.join(touched, ["bucket", "key"], "left_semi").drop("batch_id", "bucket")
+            stored.join(touched, ["bucket", "key"], "left_semi").drop("batch_id", "bucket", "source_file")
         )
         upsert_log.write_batch(merged.withColumn("seq", F.lit(batch_id)), f"{self.root}/entities", batch_id)
-        files = new.select("source_file").distinct()
-        upsert_log.write_batch(files, f"{self.root}/applied", batch_id)
+        parts = new.select("part").distinct()
+        upsert_log.write_batch(parts, f"{self.root}/applied", batch_id)
 
     def entities(self) -> DataFrame:
         log = self._log("entities")
         if log is None:
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in ENTITY_FIELDS))
-        return upsert_log.latest_by(log, ["key"], F.col("seq"), ENTITY_FIELDS[1:]).select(*ENTITY_FIELDS)
+        merged = upsert_log.latest_by(log, ["key"], F.col("seq"), ENTITY_FIELDS[2:])
+        return merged.join(self._ids(), "key").select(*ENTITY_FIELDS)
+
+    def _ids(self) -> DataFrame:
+        """``key, id`` under the newest numbering of the extract pairs, which
+        a file that arrives later may have changed."""
+        numbering = self._log("sources")
+        newest = numbering.agg(F.max("batch_id")).first()[0]
+        numbering = numbering.where(F.col("batch_id") == newest).select("source_file", "source_id")
+        own = F.regexp_replace("id", "^[0-9]+-", "").alias("own")
+        first = self._log("lines").select("key", "source_file", own).groupBy("key", "source_file").agg(F.min("own").alias("own"))
+        return first.join(F.broadcast(numbering), "source_file").groupBy("key").agg(F.min(qualify_id(F.col("source_id"), F.col("own"))).alias("id"))
 
     def next_batch_id(self) -> int:
         log = self._log("applied")
@@ -94,8 +111,8 @@ class EntityStore:
 def stream_files_into(
     store: EntityStore, landing: str, sources: DataFrame, checkpoint_dir: str, files_per_batch: int = 1
 ) -> None:
-    """Applies extract files landing in ``landing`` (Parquet, one folder per
-    extract file) to the store as a stream, ``files_per_batch`` at a time.
+    """Applies extract lines landing in ``landing`` (Parquet; an extract file
+    may arrive in several) to the store as a stream, ``files_per_batch`` at a time.
     The stream's checkpoint records consumed files, so a restart does not
     reapply them; the store's own applied-file log guards replays too."""
     spark = store.spark
@@ -107,5 +124,6 @@ def stream_files_into(
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
+        .select("*", F.col("_metadata.file_path").alias("part"))
     )
     upsert_log.run_to_end(stream, lambda df, bid: store.apply(df, sources, bid), checkpoint_dir)

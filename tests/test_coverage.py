@@ -40,3 +40,17 @@ def test_plan_and_resume(spark, small_dir, tmp_path):
 
     back = coverage.read_shards(spark, str(tmp_path / "shards" / "A"), plan)
     assert sorted(r.id for r in back.collect()) == sorted(f"{p}-000000" for p in parts[:2])
+
+
+def test_resumed_run_keeps_one_copy(spark, tmp_path):
+    """A run that stopped after its A shards, with a partition without attributes."""
+    lines = spark.createDataFrame([("001", "0", "Chez Test"), ("002", "0", "Chez Rien")], "partition_id string, id string, name string")
+    attrs = lines.where("partition_id = '001'").selectExpr("partition_id", "id", "'WebSite' as type")
+    shards, log = str(tmp_path / "shards"), str(tmp_path / "log")
+    lines.write.partitionBy("partition_id").parquet(f"{shards}/A")
+    write_extract_shards(lines, attrs, shards, log, "pj", "garage")
+    plan = lines.select("partition_id")
+    assert sorted(r.id for r in coverage.read_shards(spark, f"{shards}/A", plan).collect()) == ["001-000000", "002-000000"]
+    assert [r.id for r in coverage.read_shards(spark, f"{shards}/B", plan).collect()] == ["001-000000"]
+    marks = sorted((r.partition_id, r.file_kind, r.row_count) for r in spark.read.parquet(log).collect())
+    assert marks == [("001", "A", 1), ("001", "B", 1), ("002", "A", 1), ("002", "B", 0)]

@@ -45,3 +45,18 @@ def test_stream_of_files(spark, odd_dir, tmp_path):
     stream_files_into(store, landing, sources, checkpoint)
     full = merge_entities(keyed_listings(listings, sources))
     assert rows_of(store.entities().collect()) == rows_of(full.select(*store.entities().columns).collect())
+
+
+def test_parts_of_files_and_a_new_numbering(spark, small_dir, tmp_path):
+    listings, sources = _inputs(spark, small_dir)
+    full = merge_entities(keyed_listings(listings, sources))
+    landing = str(tmp_path / "landing")
+    listings.repartition(3, "id").write.parquet(landing)
+    reversed_numbers = sources.withColumn("source_id", sources.select(F.max("source_id")).first()[0] - F.col("source_id"))
+    store = EntityStore(spark, str(tmp_path / "store"))
+    store.apply(listings.where("id < '3'").withColumn("part", F.lit("early")), reversed_numbers, 1000)
+    late = EntityStore(spark, str(tmp_path / "late"))
+    stream_files_into(late, landing, sources, str(tmp_path / "ckpt"))
+    assert rows_of(late.entities().collect()) == rows_of(full.select(*late.entities().columns).collect())
+    store.apply(listings.where("not id < '3'").withColumn("part", F.lit("rest")), sources, 1001)
+    assert rows_of(store.entities().collect()) == rows_of(full.select(*store.entities().columns).collect())

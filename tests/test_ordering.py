@@ -30,3 +30,15 @@ def test_rank_with_one_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v int")
     ranks = sorted(r["rank"] for r in with_rank(df, ["v"], group=["g"]).where("g = 'hot'").collect())
     assert ranks == list(range(1, 401))
+
+
+def test_many_rows_of_several_files(spark, scratch_dir):
+    """Too many rows for a range partitioning to sample them all."""
+    rows = spark.range(250_000).selectExpr("id", "pmod(hash(id), 7) as g", "pmod(xxhash64(id), 50000) as v", "repeat(cast(id as string), 9) as text")
+    rows.repartition(9).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    for group in ([], ["g"]):
+        ranked = with_rank(stored, ["v", "id"], "n", group=group)
+        window = Window.partitionBy(*group).orderBy("v", "id")
+        wrong = ranked.withColumn("expected", F.row_number().over(window)).where("n <> expected")
+        assert ranked.count() == 250_000 and wrong.count() == 0

@@ -23,9 +23,16 @@ def test_slugs_are_independent_of_input_order(spark):
     assert len(set(a.values())) == len(a)
 
 
-def test_spread_numbering_matches_windows(spark):
-    rows = [(f"k{i:03d}", f"{i:03d}", ["Dupont", "DUPONT", "Chez Léa", ""][i % 4], f"7500{i % 3}") for i in range(120)]
+def test_numbering_by_rule(spark):
+    rows = [(f"k{i:03d}", f"{i:03d}", ["Dupont", "DUPONT", "Lea", "Lea B"][i % 4], f"7500{i % 3}") for i in range(120)]
     df = spark.createDataFrame(rows, "key string, id string, name string, cp_repaired string")
-    windows = {r.key: r.post_name for r in assign_slugs(df).collect()}
-    spread = {r.key: r.post_name for r in assign_slugs(df, group_limit=10).collect()}
-    assert windows == spread
+    expected, used, counters = {}, set(), {}
+    for key, _, name, cp in sorted(rows, key=lambda r: (r[2].lower(), r[3], r[1])):
+        bare = name.lower().replace(" ", "-")
+        slug = next((s for s in (bare, f"{bare}-{cp}") if s not in used), None)
+        if slug is None:
+            counters[bare] = counters.get(bare, -1) + 1
+            slug = f"{bare}-{counters[bare]}"
+        used.add(slug)
+        expected[key] = slug
+    assert {r.key: r.post_name for r in assign_slugs(df).collect()} == expected

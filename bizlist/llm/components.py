@@ -3,7 +3,8 @@
 Alternates two steps until nothing changes: every node links its larger
 neighbours to the smallest node it knows, then every node links its smaller
 neighbours to the smallest among them.  Each step is an aggregation and a
-join, so a hub never gathers its neighbours in one row.
+join of written tables, so a hub never gathers its neighbours in one row, and
+Spark can split its part of the join.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from ..sources.tables import materialize
 
 def _larger_to_least(links: DataFrame) -> DataFrame:
     both = links.select("node", "other").union(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = materialize(both.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    least = materialize(links.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     moved = links.join(least, "node").where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other"))
     return moved.union(least.select("node", F.col("least").alias("other")))
 
@@ -37,4 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return stars.select("node", F.col("other").alias("component"))
         before = state
-        stars = materialize(_smaller_to_least(_larger_to_least(stars)).distinct(), "links")
+        stars = materialize(_smaller_to_least(materialize(_larger_to_least(stars), "links")).distinct(), "links")

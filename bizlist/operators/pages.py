@@ -271,6 +271,29 @@ def search_completeness(result_fields: DataFrame, status: DataFrame, links: Data
     )
 
 
+def refetch_queue(result_fields: DataFrame, detail_fields: DataFrame) -> DataFrame:
+    """Page addresses to fetch, or fetch again, before the stored searches
+    are complete: ``profile, kind, url, reason, links``.
+
+    An address is known from a stored page or from a link of a result page of
+    its profile, and done once one stored copy is good: an accepted detail
+    page, or a result page that is ok or empty.  ``reason`` is ``missing`` if
+    no copy is stored, else ``retry``; ``links`` counts the result pages that
+    name the address.
+    """
+    address = ["profile", "kind", "url"]
+    status = classify_result_pages(result_fields).select("page_id", F.col("status").isin("ok", "empty").alias("good"))
+    results = result_fields.join(status, "page_id").select("profile", F.lit("result").alias("kind"), "url", "good")
+    details = detail_fields.select("profile", F.lit("detail").alias("kind"), "url", F.col("accepted").alias("good"))
+    stored = results.unionByName(details).select(*address, F.lit(None).cast("long").alias("linking"), "good")
+    listed = detail_links(result_fields).join(result_fields.select("page_id", "profile"), "page_id").select("profile", F.lit("detail").alias("kind"), "url", "page_id")
+    followed = result_fields.where(F.col("next_url").isNotNull()).select("profile", F.lit("result").alias("kind"), F.col("next_url").alias("url"), "page_id")
+    links = listed.unionByName(followed).distinct().select(*address, F.col("page_id").alias("linking"), F.lit(None).cast("boolean").alias("good"))
+    known = stored.unionByName(links).groupBy(*address).agg(F.count("linking").alias("links"), F.max("good").alias("good"))
+    reason = F.when(F.col("good").isNull(), "missing").otherwise("retry")
+    return known.where(~F.coalesce("good", F.lit(False))).select(*address, reason.alias("reason"), "links")
+
+
 def late_pages(pages: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     """Pages fetched more than ``slack_seconds`` before an earlier-stored page.
 

@@ -229,16 +229,20 @@ def attribute_type_mix(attributes: DataFrame) -> DataFrame:
     return rows.groupBy("profile", "type").agg(F.count(F.lit(1)).alias("rows"), F.count_if("e").alias("empty"))
 
 
-def geocode_outcomes(replies: DataFrame) -> DataFrame:
+def reply_outcome():
+    """What came of a geocoder reply, by its ``http_status`` and ``body``."""
     f = reply_fields(F.col("body"))
-    outcome = (
+    return (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(~f["parsed"], F.lit("malformed"))
         .when((f["status"] == "OK") & f["lat"].isNotNull() & f["lng"].isNotNull(), F.lit("ok"))
         .when(f["status"] == "OK", F.lit("ok_unusable"))
         .otherwise(f["status"])
     )
-    rows = replies.select(outcome.alias("outcome"), "query")
+
+
+def geocode_outcomes(replies: DataFrame) -> DataFrame:
+    rows = replies.select(reply_outcome().alias("outcome"), "query")
     counts = rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("replies"))
     queries = _distinct_count(rows, ["outcome"], F.col("query"), "queries")
     return counts.join(queries, "outcome", "left").select(
@@ -246,6 +250,19 @@ def geocode_outcomes(replies: DataFrame) -> DataFrame:
     )
 
 
+def geocode_requests(coordinates: DataFrame, replies: DataFrame) -> DataFrame:
+    """Geocoding queries still without coordinates: ``query, businesses,
+    outcome``.
+
+    ``coordinates`` has one row with a ``query`` per business, ``replies`` the
+    one reply that stands for each query.  ``outcome`` tells lasting failures
+    from passing ones; it is null for a query never answered.
+    """
+    waiting = coordinates.groupBy("query").agg(F.count(F.lit(1)).alias("businesses"))
+    known = replies.select("query", reply_outcome().alias("outcome"), (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("_found"))
+    return waiting.join(known, "query", "left").where(~F.coalesce("_found", F.lit(False))).select("query", "businesses", "outcome")
+
+
 def unmapped_categories(cats: DataFrame, cleaned_dict: DataFrame) -> DataFrame:
     rows = cats.where(F.col("c_key") != "").join(
         bounded_broadcast(cleaned_dict.select(F.col("category_from").alias("c_key"))), "c_key", "left_anti"

@@ -63,6 +63,12 @@ def search_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.search_completeness(result, ops.classify_result_pages(result), ops.detail_links(result), pages)
 
 
+def refetch_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page addresses that the stored searches still lack a good copy of."""
+    pages = _pages(spark, base_dir)
+    return ops.refetch_queue(ops.result_page_fields(pages), ops.detail_page_fields(pages))
+
+
 def late_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.late_pages(_pages(spark, base_dir))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import format_address, geo_tags, geocode_query, plain_decimal
 from ..functions.text import clean_field, fold
 from ..operators import attributes as attrs_ops
-from ..operators import geography, publish
+from ..operators import geography, profiling, publish
 from ..operators.ordering import with_rank
 from ..sources.tables import materialize, read_table
 from .inputs import merge_inputs, repaired_entities
@@ -77,6 +77,12 @@ def item_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def geocode_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geocoding queries for which the item export lacks coordinates."""
+    replies = publish.latest_replies(read_table(spark, base_dir, "geocode_replies"))
+    return profiling.geocode_requests(item_coordinates(spark, base_dir), replies)
+
+
 def item_geo_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.item_geo_tags(item_coordinates(spark, base_dir))
 

@@ -152,7 +152,7 @@ def judge(text: str | None, model: LineModel) -> tuple:
 
 
 def judge_documents(docs: DataFrame, model: LineModel, key: str = "doc_id", text: str = "text", min_words: int = 50, min_content: float = 0.5) -> DataFrame:
-    """Counts, labels and verdict for each row of ``docs``.
+    """Counts, labels and decision for each row of ``docs``.
 
     ``base_failed``: under ``min_words`` words, or over half of them in
     repeated three-word runs.  ``kept``: not so, and at least ``min_content``

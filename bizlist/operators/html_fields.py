@@ -211,7 +211,8 @@ FACT_LABELS = {
 
 
 def _parent_texts(nodes):
-    return [n.parent.text() if n.parent is not None else "" for n in nodes]
+    """Texts of the nodes' parents, each parent once."""
+    return _texts({id(n.parent): n.parent for n in nodes}.values())
 
 
 def detail_page_fields(profile, url, root: Node) -> dict:
@@ -238,19 +239,15 @@ def detail_page_fields(profile, url, root: Node) -> dict:
             f["phone_labels"].append("¤".join(_texts([c for c in li.elements() if c.is_("span", "num-tel-label")])))
             f["phone_numbers"].append("¤".join(_texts([c for c in li.elements() if c.is_("span", "coord-numero")])))
         heads = _path(root, [(" ", _t("article")), (">", _t("div")), (">", _t("div")), (">", _t("h3"))])
-        blocks = []
+        site = [(" ", _t("ul")), (">", _t("li")), (">", _t("a")), (">", _t("span", "value"))]
+        sites = {}
         for h in heads:
-            if h.text() == "Sites et réseaux sociaux" and h.parent is not None and h.parent.parent is not None:
-                blocks.append(h.parent.parent)
-        seen = set()
-        for blk in blocks:
-            for span in _path(blk, [(" ", _t("ul")), (">", _t("li")), (">", _t("a")), (">", _t("span", "value"))]):
-                if id(span) not in seen:
-                    seen.add(id(span))
-                    f["websites"].append(span.text())
+            if h.text() == "Sites et réseaux sociaux":
+                sites |= {id(n): n for n in _path(h.parent, site) or _path(h.parent.parent, site)}
+        f["websites"] = _texts(sites.values())
         hours = _path(root, [(" ", _t("ul", "liste-horaires-principaux")), (" ", _t("ul")),
                              (">", _t("li", itemprop="openingHours"))])
-        f["hours"] = [h.attrs.get("content", "") for h in hours]
+        f["hours"] = [h.attrs["content"] for h in hours if "content" in h.attrs]
         f["categories"] = _texts(_find(root, _t("span", "activite-premiere-visibilite activite")))
         f["description"] = _texts(_find(root, _t("div", itemprop="description")))[-1:]
     elif profile == "mw":

@@ -75,8 +75,9 @@ def origin_matrix(entities: DataFrame, provenance: DataFrame, labels: list[str])
 
 
 def merged_file_order():
-    """Sort key of the merged and origin files: département, collated name, id."""
-    return [F.substring("cp", 1, 2), fold("name"), F.col("id")]
+    """Sort key of the merged and origin files: département, collated name, id
+    (which two businesses share when a file repeats an id), key."""
+    return [F.substring("cp", 1, 2), fold("name"), F.col("id"), F.col("key")]
 
 
 def merge_recap(

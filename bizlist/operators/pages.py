@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(html_fields)
 BLOCKED_MESSAGE = "Nos systèmes ont détecté un trafic important"
 # Labels of the typed phone slots on PJ detail pages, with the type each gives.
 PHONE_LABEL_TYPES = {"tél": "FixedPhone", "Mobile": "MobilePhone", "Fax": "Fax"}
+COMPANY_FACTS = ["creation", "siret", "type", "count", "owner"]
 
 
 def joined(arr: Column) -> Column:
@@ -107,14 +108,14 @@ def validate_detail_pages(fields: DataFrame) -> DataFrame:
     )
 
 
+def fact_text(fact: str) -> Column:
+    return F.array_join(F.transform(fact, lambda t: squeeze(t)), "¤")
+
+
 def company_facts(fields: DataFrame) -> DataFrame:
     """Five labelled company facts of each MW detail page."""
-    facts = ["creation", "siret", "type", "count", "owner"]
     mw = fields.where(F.col("profile") == "mw")
-    return mw.select(
-        "page_id",
-        *[F.array_join(F.transform(f, lambda t: squeeze(t)), "¤").alias(f) for f in facts],
-    )
+    return mw.select("page_id", *[fact_text(f).alias(f) for f in COMPANY_FACTS])
 
 
 def phone_type(label: Column) -> Column:
@@ -146,9 +147,8 @@ def pj_phones(fields: DataFrame) -> DataFrame:
     )
 
 
-def identity(fields: DataFrame) -> DataFrame:
-    """Name, street, postcode and city of every accepted detail page."""
-    acc = fields.where("accepted")
+def identity_columns() -> list[Column]:
+    """Cleaned ``name, street, postcode, city`` of a parsed detail page."""
     prof = F.col("profile")
     name = joined(F.col("name"))
     name = F.when(
@@ -160,14 +160,17 @@ def identity(fields: DataFrame) -> DataFrame:
         .when(prof == "n118", F.regexp_replace(postcode, "[^0-9]", ""))
         .otherwise(postcode)
     )
-    return acc.select(
-        "page_id",
-        "profile",
+    return [
         clean_field(name).alias("name"),
         clean_field(joined(F.col("street"))).alias("street"),
         clean_field(postcode).alias("postcode"),
         clean_field(joined(F.col("city"))).alias("city"),
-    )
+    ]
+
+
+def identity(fields: DataFrame) -> DataFrame:
+    """Name, street, postcode and city of every accepted detail page."""
+    return fields.where("accepted").select("page_id", "profile", *identity_columns())
 
 
 def category_label(raw: Column, profile: Column) -> Column:

@@ -7,13 +7,13 @@ collected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import geography, merge
 from ..sources import extracts
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 
 
 @dataclass
@@ -22,17 +22,34 @@ class MergeInputs:
     attributes: DataFrame
     sources: DataFrame
     keyed: DataFrame
+    written_attributes: DataFrame | None = None
+
+    def written(self) -> MergeInputs:
+        """The same inputs with the keyed lines stored, for runs that read them
+        many times."""
+        stored = replace(self, sources=materialize(self.sources, "sources"))
+        stored.keyed = materialize(extracts.keyed_listings(self.listings, stored.sources), "keyed-listings")
+        stored.written_attributes = materialize(stored.keyed_attributes(), "keyed-attributes")
+        return stored
 
     def keyed_attributes(self) -> DataFrame:
+        if self.written_attributes is not None:
+            return self.written_attributes
         return extracts.keyed_attributes(self.attributes, self.sources, self.keyed)
 
     def entities(self) -> DataFrame:
         return merge.merge_entities(self.keyed)
 
 
-def merge_inputs(spark: SparkSession, base_dir: str) -> MergeInputs:
-    listings = read_table(spark, base_dir, "extract_listings")
-    attributes = read_table(spark, base_dir, "extract_attributes")
+def merge_inputs(spark: SparkSession, base_dir: str, extracts_dir: str | None = None) -> MergeInputs:
+    """The keyed tables of the stored extract lines or, with ``extracts_dir``,
+    of the raw CSV extracts in that folder."""
+    if extracts_dir:
+        listings = materialize(extracts.read_extract_folder(spark, extracts_dir, "A"), "listing-lines")
+        attributes = materialize(extracts.read_extract_folder(spark, extracts_dir, "B"), "attribute-lines")
+    else:
+        listings = read_table(spark, base_dir, "extract_listings")
+        attributes = read_table(spark, base_dir, "extract_attributes")
     sources = extracts.discover_sources(listings, attributes)
     keyed = extracts.keyed_listings(listings, sources)
     return MergeInputs(listings, attributes, sources, keyed)

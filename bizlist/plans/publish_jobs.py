@@ -13,7 +13,7 @@ from ..operators import attributes as attrs_ops
 from ..operators import geography, profiling, publish
 from ..operators.ordering import with_rank
 from ..sources.tables import materialize, read_table
-from .inputs import merge_inputs, repaired_entities
+from .inputs import MergeInputs, merge_inputs, repaired_entities
 from .merge_jobs import publish_view
 
 # Run time the item dates are computed from when a job is not given one.
@@ -28,12 +28,12 @@ def geo_ancestor_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return geography.ancestor_paths(read_table(spark, base_dir, "geo_nodes"))
 
 
-def export_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_locations(spark: SparkSession, base_dir: str, m: MergeInputs | None = None) -> DataFrame:
     """Location rows, published as the ``locations`` view."""
     slugs = geography.geo_slugs(read_table(spark, base_dir, "geo_nodes"))
     # The used postcodes (at most one per geo id) feed three lookups: write
     # them once rather than merging three times.
-    used = materialize(repaired_entities(spark, base_dir).select("cp_repaired").distinct(), "used-postcodes")
+    used = materialize(repaired_entities(spark, base_dir, m).select("cp_repaired").distinct(), "used-postcodes")
     return publish_view(geography.used_locations(slugs, used), "locations")
 
 
@@ -54,8 +54,8 @@ def social_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return attrs_ops.social_links(merge_inputs(spark, base_dir).keyed_attributes())
 
 
-def refresh_category_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = merge_inputs(spark, base_dir)
+def refresh_category_map(spark: SparkSession, base_dir: str, m: MergeInputs | None = None) -> DataFrame:
+    m = m or merge_inputs(spark, base_dir)
     refreshed = attrs_ops.refresh_category_map(
         m.keyed_attributes(), read_table(spark, base_dir, "category_dictionary"), m.entities()
     )
@@ -130,6 +130,7 @@ def export_items(
     no_text: bool = False,
     pure_slugs: bool = False,
     geocode: bool = True,
+    m: MergeInputs | None = None,
 ) -> DataFrame:
     """The item table: ``key``, ``rank`` (file order) and the 48 item columns.
 
@@ -137,12 +138,12 @@ def export_items(
     exports the business twice).  Every rollup is one aggregation joined by
     key; every value finally gets the field cleaning.
     """
-    m = merge_inputs(spark, base_dir)
+    m = m or merge_inputs(spark, base_dir)
     # Every column family below reads the merged businesses or the keyed
     # attributes: write each once below the checkpoint root, which also
     # bounds what a lost executor has to recompute.
     entities = materialize(repaired_entities(spark, base_dir, m), "item-entities")
-    attrs = materialize(m.keyed_attributes(), "item-attributes")
+    attrs = m.written_attributes or materialize(m.keyed_attributes(), "item-attributes")
     dictionary = read_table(spark, base_dir, "category_dictionary")
     slugs = geography.geo_slugs(read_table(spark, base_dir, "geo_nodes"))
     replies = publish.latest_replies(read_table(spark, base_dir, "geocode_replies"))

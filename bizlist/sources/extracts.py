@@ -8,6 +8,8 @@ merge key that decides which lines describe the same business.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -35,17 +37,18 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_extract_files(spark, paths: list[str], kind: str, root: str = "") -> DataFrame:
+def read_extract_files(spark, paths: list[str], kind: str, root: str = "", **found: str) -> DataFrame:
     """Reads CSV extract files into a line table with ``source_file``.
 
     ``kind`` is ``'A'`` (22 columns) or ``'B'`` (5 columns).  Columns are
     read by position with an all-string schema; a short line leaves its
     missing fields NULL, which the loaders then quarantine.  ``source_file``
-    is the file path relative to ``root``.
+    is the file path relative to ``root``.  ``found`` holds further reader
+    options, such as which files of a folder to take.
     """
     schema = LISTING_SCHEMA if kind == "A" else ATTRIBUTE_SCHEMA
     fields = LISTING_FIELDS if kind == "A" else ATTRIBUTE_FIELDS
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
+    df = spark.read.options(**CSV_READ_OPTIONS, **found).schema(schema).csv(paths)
     # input_file_name() rather than the _metadata column: as a
     # non-deterministic expression it stays opaque to constraint inference,
     # which otherwise multiplies the path expression through the self-join
@@ -53,14 +56,20 @@ def read_extract_files(spark, paths: list[str], kind: str, root: str = "") -> Da
     # The name is a URI: percent-escapes are decoded, '+' kept as it is.
     path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     if root:
-        prefix = root.rstrip("/") + "/"
-        path = F.regexp_replace(path, r"^(file:)?/*" + _regex_quote(prefix.lstrip("/")), "")
+        folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).strip("/")
+        path = F.regexp_replace(path, "^.*?/" + _regex_quote(folder) + "/", "")
     return df.select(
         path.alias("source_file"),
         *[F.col(c.upper()).alias(c) for c in fields],
     )
 
 
+def read_extract_folder(spark, root: str, kind: str) -> DataFrame:
+    """The lines of all ``A`` or ``B`` extract files at any depth below
+    ``root``.  Quoted values may hold newlines, so one task reads each file."""
+    return read_extract_files(spark, [root], kind, root, recursiveFileLookup="true", pathGlobFilter=f"*{kind}_*")
+
+
 def _regex_quote(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in s)
 

@@ -22,6 +22,23 @@ def plan_searches(
     return coverage.plan_searches(spark, communes, profile, term, location, base_url, km)
 
 
+def plan_pj_searches(spark: SparkSession, base_dir: str, term: str, location: str) -> DataFrame:
+    """``pj``: one partition per département; its searches have no address."""
+    return plan_searches(spark, base_dir, "pj", term, location)
+
+
+def plan_mw_searches(spark: SparkSession, base_dir: str, term: str, location: str, base_url: str = "") -> DataFrame:
+    """``mw``: one partition per commune."""
+    return plan_searches(spark, base_dir, "mw", term, location, base_url)
+
+
+def plan_n118_searches(
+    spark: SparkSession, base_dir: str, term: str, location: str, base_url: str = "", km: int = 0
+) -> DataFrame:
+    """``n118``: one partition per commune or city district, within ``km``."""
+    return plan_searches(spark, base_dir, "n118", term, location, base_url, km)
+
+
 def resume_pending_searches(
     spark: SparkSession, base_dir: str, profile: str = "n118", term: str = "cafés", location: str = "france",
     base_url: str = "", km: int = 0,

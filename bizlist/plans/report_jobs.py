@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import attributes as attrs_ops
 from ..operators import geography, merge, profiling
+from ..operators.coverage import sorted_extract_lines
+from ..sources.sinks import write_sorted_extracts
 from ..sources.tables import LISTING_FIELDS, read_table
 from .inputs import merge_inputs, repaired_entities
 
@@ -105,7 +107,10 @@ def harvest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts(read_table(spark, base_dir, "extract_listings"))
 
 
-def sorted_extract_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ..operators.coverage import sorted_extract_order as order
-
-    return order(read_table(spark, base_dir, "extract_listings"), LISTING_FIELDS)
+def sorted_extract_order(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Position of every listing line in its sorted extract.  With ``out_dir``
+    the sorted extracts are written there too."""
+    lines = sorted_extract_lines(read_table(spark, base_dir, "extract_listings"), LISTING_FIELDS)
+    if out_dir:
+        write_sorted_extracts(lines, out_dir)
+    return lines.select("source_file", "rank", "id", "name")

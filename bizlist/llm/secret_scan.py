@@ -42,7 +42,10 @@ _KEPT = ("doc", "place", "secret")
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = "source") -> DataFrame:
     """``doc, place, secret`` and the features of each candidate; ``place`` is
-    the number, from 0, of its word in the text.  A null text has none."""
+    the number, from 0, of its word in the text.  A null text has none.
+
+    What names a candidate is the text before it: from the candidate before it
+    in the same word on, or else from two words before its own."""
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     split = docs.select(F.col(key).alias("doc"), where.alias("path"), F.split(text, r"\s+").alias("words"))
     words = split.select("doc", "path", "words", F.posexplode("words").alias("place", "word"))
@@ -50,20 +53,28 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     first = F.greatest(F.col("place") - 2, F.lit(0))
     before = F.lower(F.array_join(F.slice("words", first + 1, F.col("place") - first), " "))
     after = F.lower(F.coalesce(F.try_element_at("words", F.col("place") + 2), F.lit("")))
-    found = long.select("doc", "place", "path", "word", F.regexp_extract("word", CANDIDATE, 0).alias("secret"), before.alias("before"), after.alias("after"))
-    secret, size = F.col("secret"), F.length("secret")
-    lead = F.lower(F.split_part("word", secret, F.lit(1)))
+    # A word without spaces, as in minified code, may hold many candidates.
+    runs = F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"), 1)
+    leads = F.concat(F.array(F.concat(before, F.lit(" "))), runs)
+    about = {
+        "quoted": F.col("word").rlike("[\"'`]"),
+        "placeholder": F.concat_ws(" ", before, after).rlike(PLACEHOLDER_NAMES),
+        "test_path": F.col("path").rlike(TEST_PATHS),
+    }
+    parts = F.inline(F.arrays_zip(runs.alias("secret"), leads.alias("lead"), F.split("word", CANDIDATE).alias("gap")))
+    found = long.select("doc", "place", *(v.alias(n) for n, v in about.items()), parts)
+    secret, size, context = F.col("secret"), F.length("secret"), F.lower(F.concat("lead", "gap"))
     kinds = F.translate(secret, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
     features = {
         "length": size,
         "changes": (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / (size - 1),
         "digits": 1 - F.length(F.regexp_replace(secret, "[0-9]", "")) / size,
         "covered": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join(DICTIONARY), "")) / size,
-        "quoted": F.col("word").rlike("[\"'`]"),
-        "assigned": F.concat_ws(" ", "before", lead).rlike(r"[=:]\W*$"),
-        "named": F.concat_ws(" ", "before", lead).rlike(CREDENTIAL_NAMES),
-        "placeholder": F.concat_ws(" ", "before", "after").rlike(PLACEHOLDER_NAMES),
-        "test_path": F.col("path").rlike(TEST_PATHS),
+        "quoted": F.col("quoted"),
+        "assigned": context.rlike(r"[=:]\W*$"),
+        "named": context.rlike(CREDENTIAL_NAMES),
+        "placeholder": F.col("placeholder"),
+        "test_path": F.col("test_path"),
     }
     return found.where(secret.rlike("[0-9]")).select(*_KEPT, *(v.cast("double").alias(n) for n, v in features.items()))
 

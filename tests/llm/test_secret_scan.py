@@ -35,6 +35,19 @@ def test_findings_and_redaction(spark):
         assert clean[i]["text"] == expected
 
 
+def test_every_candidate_of_a_word(spark):
+    """The credentials are random strings made up for the test."""
+    named, first, second, *others = (made_up() for _ in range(12))
+    texts = [f"export AWS_SECRET_ACCESS_KEY={named} {prose(1, 9)}", f'{prose(2, 9)} {{"token":"{first}","user":"ann","api_key":"{second}"}}']
+    texts += [f'{prose(i, 30)} token = "{s}"' for i, s in enumerate(others)] + [f"{prose(i, 20)} card 98079157627{i:05d}" for i in range(10)]
+    docs = documents(spark, texts)
+    found = scan_secrets(docs)
+    assert {r["secret"] for r in found.where("is_secret").collect()} == {named, first, second, *others}
+    clean = {r["doc_id"]: r["text"] for r in redact(docs, found).collect()}
+    assert clean[0] == texts[0].replace(named, "[SECRET]")
+    assert clean[1] == texts[1].replace(first, "[SECRET]").replace(second, "[SECRET]")
+
+
 def test_labelled_findings_decide(spark):
     texts = [f"id {made_up(20)} word" for _ in range(40)] + [f"note: {made_up(30)} word" for _ in range(40)]
     docs = documents(spark, texts)

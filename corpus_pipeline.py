@@ -43,7 +43,9 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts blotted out."""
-    clean = secret_scan.redact(docs, secret_scan.scan_secrets(docs))
+    # Ids may be missing or repeated; a written number tells all rows apart.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    clean = secret_scan.redact(numbered, secret_scan.scan_secrets(numbered, "_row"), "_row").drop("_row")
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -35,6 +35,14 @@ def test_each_stage_decides(spark, scratch_dir):
     assert sorted({-1 if r["doc_id"] is None else r["doc_id"] for r in packed.collect()}) == kept["secret removal"][:]
 
 
+def test_secrets_of_documents_without_an_id(spark):
+    secrets = [f"{i}f86d081884c7d659a2feaa0c55ad015a3bf4f1b" for i in range(4)]  # made up for the test
+    docs = documents(spark, [f'{prose(i, 20)} token = "{s}" end' for i, s in enumerate(secrets)])
+    unnamed = docs.selectExpr("if(doc_id < 2, null, 5L) as doc_id", "text", "lang", "source", "n_chars")
+    texts = [r["text"] for r in corpus_pipeline.without_secrets(spark, unnamed, "").collect()]
+    assert sorted(texts) == sorted(f'{prose(i, 20)} token = "[SECRET]" end' for i in range(4))
+
+
 def test_no_documents(spark, scratch_dir, small_dir):
     docs = read_table(spark, small_dir, "documents").where("false")
     for _, stage in corpus_pipeline.STAGES:

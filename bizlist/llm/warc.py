@@ -118,35 +118,63 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records from the pieces between blank lines, in the order of the file:
-    a block goes on until it has its declared length."""
+    """Records from the pieces between blank lines, in the order of the file.
+
+    The pieces are joined again and cut at the declared lengths, as a block
+    may end in a line end that looks like part of the blank lines after it.
+    """
     names = [c.split()[0] for c in _RECORD.split(", ")]
     types = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.string(), pa.string(), pa.binary()]
     fields: dict[str, str] | None = None
-    block, held, source = [], 0, None
+    held, source = bytearray(), None
 
-    def row() -> tuple:
+    def row(fields: dict[str, str], block: bytes) -> tuple:
         number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
         digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
         texts = (fields.get(f"warc-{n}") for n in ("record-id", "type", "target-uri", "segment-origin-id"))
-        return *texts, number and int(number), total and int(total), fields.get("warc-refers-to"), digest, _END.join(block)
+        return *texts, number and int(number), total and int(total), fields.get("warc-refers-to"), digest, block
+
+    def whole() -> Iterator[tuple]:
+        """Takes the records off ``held`` that are there to their end."""
+        nonlocal fields
+        while True:
+            if fields is None:
+                del held[: len(held) - len(held.lstrip(b"\r\n"))]
+                end = held.find(_END)
+                if end < 0:
+                    return
+                fields = _fields(bytes(held[:end]))
+                del held[: end + len(_END)]
+            size = int(fields.get("content-length", 0))
+            if len(held) < size:
+                return
+            yield row(fields, bytes(held[:size]))
+            del held[:size]
+            fields = None
+
+    def rest() -> Iterator[tuple]:
+        """What a cut-off file left open ends with it."""
+        nonlocal fields
+        if fields is not None or held:
+            yield row(fields, bytes(held)) if fields is not None else row(_fields(bytes(held)), b"")
+        fields = None
+        held.clear()
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(names), types)], names=names)
 
     for batch in batches:
         rows = []
         for path, piece in zip(batch.column("path").to_pylist(), batch.column("piece").to_pylist()):
-            if path != source or fields is None:  # what a cut-off file left open ends with it
-                if fields is not None:
-                    rows.append(row())
-                fields, block, held, source = _fields(piece), [], 0, path
-                continue
-            block.append(piece)
-            held += len(piece) + (len(_END) if len(block) > 1 else 0)
-            if held >= int(fields.get("content-length", 0)):
-                rows.append(row())
-                fields = None
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(names), types)], names=names)
-    if fields is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row(), types)], names=names)
+            if path != source:
+                rows += rest()
+                source = path
+            else:
+                held += _END
+            held += piece
+            rows += whole()
+        yield table(rows)
+    yield table(list(rest()))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,16 @@ def test_round_trip(spark, scratch_dir):
     assert kinds.count("continuation") == 7
 
 
+def test_segments_that_end_in_a_line_end(spark, scratch_dir):
+    htmls = ["<p>some line</p>\r\n" * n for n in (40, 90, 200)] + ["\r\n" * 700, "<p>last</p>", "<p>last</p>"]
+    for size in (501, 502):  # one of them cuts the last but one page after line ends
+        folder = os.path.join(scratch_dir, f"archives-{size}")
+        write_archives(pages(spark, htmls).coalesce(1), folder, segment_bytes=size)
+        assert any(bytes(r["block"]).endswith(b"\r\n") for r in read_records(spark, folder).where("segment = 2").collect())
+        got = {r["record_id"]: r["payload"] for r in read_archives(spark, folder).collect()}
+        assert [got[f"<urn:page:{i}>"] for i in range(6)] == [*(h.encode() for h in htmls[:4]), None, b"<p>last</p>"]
+
+
 def test_damaged_archives(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "archives")
     write_archives(pages(spark, ["a" * 3000, "b" * 3000, "c" * 500]).coalesce(1), folder, segment_bytes=1000)

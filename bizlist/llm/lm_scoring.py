@@ -4,125 +4,114 @@ Two bigram models of the same vocabulary and smoothing, one of the target
 documents and one of all documents, each give every word a loss.  A document's
 score is the mean difference: below zero, the target model expects it more.
 
-A word is in the vocabulary, and a pair in the models, if it makes up at
-least a fixed share of all words.  All documents are counted, and the share
-alone bounds how many words and pairs there can be.
+All words and all pairs of neighbouring words count, however rare.  They are
+kept as tables, and documents are scored by joining their pairs to these, so
+no task has to hold a model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 
-VOCABULARY_SIZE = 50_000
-"""Most words that the vocabulary can hold; rarer ones share number 0."""
-
-PAIRS = 1_000_000
-"""Most pairs of words that the models can hold."""
+_START = 0  # stands before the first word of a text
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def vocabulary(docs: DataFrame, text: str = "text", size: int = VOCABULARY_SIZE) -> list[str]:
-    """The words that are each at least one in ``size`` of all words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter[str] = Counter()
-            for value in batch.column(0):
-                seen.update(words_of(value.as_py()))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
-
-    counts = materialize(docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return sorted(r["word"] for r in counts.where(F.col("n") * size >= total).select("word").collect())
-
-
-def pair_codes(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    """Each word with the one before it, as one number; 0 for the start."""
-    words = words_of(text)
-    ids = np.fromiter((numbers.get(w, 0) for w in words), np.int64, len(words))
-    return np.concatenate(([0], ids[:-1])) * (len(numbers) + 1) + ids if len(ids) else ids
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word of the texts and the one before it, as 64-bit hashes, and how
+    many words each text has."""
+    words, sizes = [], []
+    for text in texts:
+        own = words_of(text.as_py())
+        words += own
+        sizes.append(len(own))
+    second = pd.util.hash_array(np.array(words, object)).view(np.int64)
+    first = np.concatenate(([_START], second))[: len(second)]
+    starts = np.cumsum([0, *sizes])[:-1]
+    first[starts[np.array(sizes, int) > 0]] = _START
+    return first, second, np.array(sizes, int)
 
 
 @dataclass
 class LossDifference:
-    """Loss under the target model less that under the background model, for
-    each known pair and, where a pair is unknown, for its second word."""
-
-    numbers: dict[str, int]
-    pairs: np.ndarray
-    of_pairs: np.ndarray
-    of_words: np.ndarray
+    """Loss under the target model less that under the background model:
+    ``pairs`` has it for each known pair (``first, second, loss``), ``words``
+    for the second word of an unknown pair (``second, word_loss``), and ``unknown``
+    is that of an unknown word."""
 
-    def score(self, text: str | None) -> float | None:
-        codes = pair_codes(text, self.numbers)
-        if not len(codes):
-            return None
-        at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
-        return float(np.where(self.pairs[at] == codes, self.of_pairs[at], self.of_words[codes % len(self.of_words)]).mean())
+    pairs: DataFrame
+    words: DataFrame
+    unknown: float
 
 
-def learn_difference(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text", size: int = VOCABULARY_SIZE, pairs: int = PAIRS, mix: float = 0.5) -> LossDifference:
+def learn_difference(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text", mix: float = 0.5) -> LossDifference:
     """Counts all ``docs`` for the background model, and those whose ``key`` is
     in ``targets`` for the target model.  A word's probability mixes the
     pair's share, by ``mix``, with the word's own, one count added."""
-    numbers = {w: i for i, w in enumerate(vocabulary(docs, text, size), 1)}
-    width = len(numbers) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for value, target in zip(batch.column(0), batch.column(1).to_pylist()):
-                known[bool(target)].append(pair_codes(value.as_py(), numbers))
-            other, target = map(np.concatenate, known)
-            codes, where = np.unique(np.concatenate((other, target)), return_inverse=True)
-            n = np.bincount(where, minlength=len(codes))
-            n_target = np.bincount(where[len(other) :], minlength=len(codes))
-            yield pa.RecordBatch.from_pydict({"pair": codes, "n": n, "n_target": n_target})
+            first, second, sizes = word_pairs(batch.column(0))
+            if not len(first):
+                continue
+            target = np.repeat(np.array([bool(t) for t in batch.column(1).to_pylist()], np.int64), sizes)
+            order = np.lexsort((second, first))
+            first, second = first[order], second[order]
+            new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+            n = np.diff(np.append(new, len(first)))
+            yield pa.RecordBatch.from_pydict({"first": first[new], "second": second[new], "n": n, "n_target": np.add.reduceat(target[order], new)})
+
+    def sums(table: DataFrame, *by: str) -> DataFrame:
+        return table.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
     # The targets may grow with the documents, so they are never broadcast.
     marked = targets.select(key, F.lit(True).alias("_target")).distinct().hint("merge")
-    counted = docs.select(key, text).join(marked, key, "left").select(text, "_target").mapInArrow(count, "pair long, n long, n_target long")
-    counts = materialize(counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "pair-counts")
-
-    def by(number) -> np.ndarray:
-        """Counts in all and in target documents by a word of the pair."""
-        table = counts.groupBy(number.alias("word")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-        sums = np.zeros((2, width))
-        sums[:, table["word"].to_numpy()] = table["n"].to_numpy(), table["n_target"].to_numpy()
-        return sums
-
-    word, before = by(F.pmod("pair", F.lit(width))), by(F.floor(F.col("pair") / width))
-    total = word.sum(1)
-    frequent = counts.where(F.col("n") * pairs >= int(total[0])).orderBy("pair").toArrow()
-    codes = np.append(frequent["pair"].to_numpy(), np.iinfo(np.int64).max)
-    seen = np.array([frequent["n"].to_numpy(), frequent["n_target"].to_numpy()])
-    alone = (word + 1) / (total[:, None] + width)
-    first, second = codes[:-1] // width, codes[:-1] % width
-    joint = mix * seen / np.maximum(before[:, first], 1) + (1 - mix) * alone[:, second]
-    of_pairs = np.append(np.log(joint[0]) - np.log(joint[1]), 0)
-    return LossDifference(numbers, codes, of_pairs.astype(np.float32), (np.log(alone[0]) - np.log(alone[1])).astype(np.float32))
+    counted = docs.select(key, text).join(marked, key, "left").select(text, "_target").mapInArrow(count, "first long, second long, n long, n_target long")
+    counts = materialize(sums(counted, "first", "second"), "pair-counts")
+    words = materialize(sums(counts, "second"), "word-counts")
+    before = materialize(sums(counts, "first").toDF("first", "n_before", "n_target_before"), "counts-before-words")
+    width, *totals = words.agg(F.count(F.lit(1)) + 1, F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_target"), F.lit(0))).first()
+
+    def alone(n: str, total: int) -> Column:
+        return (F.col(n) + 1) / F.lit(float(total + width))
+
+    shares = words.select("second", alone("n", totals[0]).alias("alone"), alone("n_target", totals[1]).alias("alone_target"))
+    known = counts.join(shares, "second").join(before, "first")
+    whole, target = (mix * F.col(n) / F.greatest(F.col(f"{n}_before"), F.lit(1)) + (1 - mix) * F.col(share) for n, share in (("n", "alone"), ("n_target", "alone_target")))
+    pairs = materialize(known.select("first", "second", (F.log(whole) - F.log(target)).cast("float").alias("loss")), "pair-losses")
+    unknown = float(np.log(totals[1] + width) - np.log(totals[0] + width))
+    return LossDifference(pairs, shares.select("second", (F.log("alone") - F.log("alone_target")).alias("word_loss")), unknown)
 
 
 def score_documents(docs: DataFrame, model: LossDifference, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_words, loss_difference`` for each row of ``docs``; the mean is
     null for a text without words."""
 
-    @F.pandas_udf("n_words long, loss_difference double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "loss_difference": pd.Series([model.score(t) for t in texts], dtype=float)})
-
-    scored = docs.select(F.col(key).alias("_key"), score(F.col(text)).alias("_score"))
-    return scored.select(F.col("_key").alias(key), "_score.n_words", F.when(F.col("_score.n_words") > 0, F.col("_score.loss_difference")).alias("loss_difference"))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second, sizes = word_pairs(batch.column(1))
+            yield pa.RecordBatch.from_pydict({"row": np.repeat(batch.column(0).to_numpy(), sizes), "first": first, "second": second})
+
+    # Keys may be missing or repeated; a written number tells all rows apart.
+    rows = materialize(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    found = rows.select("row", "_text").mapInArrow(split, "row long, first long, second long").join(model.pairs, ["first", "second"], "left")
+    # One row for all known pairs of a document, and one for each word after an unknown pair.
+    new = F.when(F.col("loss").isNull(), F.col("second")).alias("second")
+    parts = materialize(found.groupBy("row", new).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("loss").cast("double")).alias("loss")), "document-losses")
+    after_unknown = parts.where("second is not null").join(model.words, "second", "left")
+    guessed = after_unknown.select("row", "n", (F.col("n") * F.coalesce("word_loss", F.lit(model.unknown))).alias("loss"))
+    scores = parts.where("second is null").select("row", "n", "loss").union(guessed).groupBy("row").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"))
+    scored = rows.select("row", "_key").join(scores, "row", "left")
+    return scored.select(F.col("_key").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_words"), (F.col("loss") / F.col("n")).alias("loss_difference"))

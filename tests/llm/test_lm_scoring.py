@@ -34,6 +34,22 @@ def test_against_plain_models(spark):
         assert rows[i]["loss_difference"] == (None if expected is None else pytest.approx(expected, abs=1e-4))
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    texts = [prose(i, 60_000, 30) for i in range(4)] + ["rare words here", "other words there"]
+    docs = documents(spark, texts)
+    rows = {r["doc_id"]: r["loss_difference"] for r in score_documents(docs, learn_difference(docs, docs.where("doc_id in (0, 4)"))).collect()}
+    for i, expected in enumerate(plain_scores(texts, [i in (0, 4) for i in range(6)])):
+        assert rows[i] == pytest.approx(expected, abs=1e-4)
+
+
+def test_texts_outside_the_corpus(spark):
+    docs = documents(spark, ["a b a b", "a c"])
+    model = learn_difference(docs, docs.where("doc_id = 1"))
+    (row,) = score_documents(documents(spark, ["c new"]), model).collect()
+    # 6 and 2 words in all, 3 kinds and the unknown one; c is there once in both.
+    assert row["n_words"] == 2 and row["loss_difference"] == pytest.approx(math.log(6 / 10))
+
+
 def test_empty_tables_and_no_target(spark):
     docs = documents(spark, ["a b", None])
     none = docs.where("false")

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.geography import bounded_broadcast
 from ..sources.tables import fresh_dir, materialize, read_table
-from . import decontamination, language_id, licence_scan, line_quality, lm_scoring, packing, repeats, secret_scan, simhash, warc
+from . import (
+    conversations,
+    decontamination,
+    language_id,
+    licence_scan,
+    line_quality,
+    line_repeats,
+    lm_scoring,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    vector_codes,
+    warc,
+)
 
 
 def ranks_file() -> str:
@@ -106,3 +124,60 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     good = read_table(spark, base_dir, "labels").where("quality = 1")
     return lm_scoring.score_documents(docs, lm_scoring.learn_difference(docs, good))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every complete vector's code of 16 bytes, its error, the error of all
+    vectors with the same label, and a digest of the codebooks."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    codes = materialize(coded, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    found = codes.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the long lines that at least
+    five documents share, each kept in the last of them."""
+    left = line_repeats.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_digests(rows: DataFrame, key: str, place: str, line: str) -> DataFrame:
+    """``_key, sha256`` of each key's lines in order of ``place``, joined by
+    newlines.  Lines are hashed as they come, so a key may have any number."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, digests, running = [], [], None
+        for batch in batches:
+            for value, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if running is None or value != keys[-1]:
+                    if running is not None:
+                        digests.append(running.hexdigest())
+                    keys.append(value)
+                    running = hashlib.sha256()
+                else:
+                    running.update(b"\n")
+                running.update(text.as_py().encode())
+            if len(digests) > 10_000:
+                yield pa.RecordBatch.from_pydict({"_key": pa.array(keys[:-1], batch.schema.field(0).type), "sha256": digests})
+                keys, digests = keys[-1:], []
+        if running is not None:
+            yield pa.RecordBatch.from_pydict({"_key": pa.array(keys, batch.schema.field(0).type), "sha256": [*digests, running.hexdigest()]})
+
+    kind = rows.schema[key].dataType.simpleString()
+    sorted_rows = rows.repartition(key).sortWithinPartitions(key, place).select(F.col(key).alias("_key"), F.col(line).alias("line"))
+    return sorted_rows.mapInArrow(digest, f"_key {kind}, sha256 string")
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation in ``turns``, the cheapest edits that
+    mend it, and a digest of the repaired turns."""
+    summary, mended = conversations.repair_conversations(turns)
+    lines = mended.select("conv_id", "place", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = line_digests(lines, "conv_id", "place", "line")
+    joined = summary.join(digests, F.col("conv_id").eqNullSafe(F.col("_key")), "left").drop("_key")
+    return joined.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")

@@ -9,11 +9,16 @@ row per map task in the shuffle, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import ci_max, fold
-from ..sources.tables import ENTITY_FIELDS, LISTING_FIELDS
+from ..functions.text import ci_max, fold, slugify
+from ..sources.tables import ENTITY_FIELDS, LISTING_FIELDS, materialize
+
+
+def merged_fields() -> list[Column]:
+    """The merge of each field.  Merging merged rows again gives the same."""
+    return [F.min("id").alias("id"), *[ci_max(c).alias(c) for c in ENTITY_FIELDS[2:]]]
 
 
 def merge_entities(keyed: DataFrame, repaired_cp: str | None = None) -> DataFrame:
@@ -23,8 +28,7 @@ def merge_entities(keyed: DataFrame, repaired_cp: str | None = None) -> DataFram
     also returns ``cp_repaired``, the collated maximum of the line-level
     repaired postcodes, so both postcodes come from one shuffle.
     """
-    aggs = [F.min("id").alias("id"), ci_max("merge_key").alias("merge_key")]
-    aggs += [ci_max(c).alias(c) for c in LISTING_FIELDS[1:]]
+    aggs = merged_fields()
     if repaired_cp:
         aggs.append(ci_max(repaired_cp).alias("cp_repaired"))
     out = keyed.groupBy("key").agg(*aggs)
@@ -32,6 +36,25 @@ def merge_entities(keyed: DataFrame, repaired_cp: str | None = None) -> DataFram
     return out.select(*cols)
 
 
+def branch_catalogue(keyed: DataFrame, least_branches: int = 5) -> DataFrame:
+    """Merged businesses in which a shared key keeps its branches apart.
+
+    A branch is a name in a city.  A key with ``least_branches`` of them or more,
+    such as a switchboard's number, gives one row for each, any other key one
+    row with an empty ``branch``.  ``lines`` counts the lines of each row.
+
+    Lines are merged by branch once; keys with few branches are then merged from
+    these rows, not from their lines.
+    """
+    branch = F.concat(slugify("name"), F.lit("|"), slugify("city"))
+    by_branch = keyed.groupBy("key", branch.alias("branch")).agg(F.count(F.lit(1)).alias("lines"), *merged_fields())
+    by_branch = materialize(by_branch, "branches")
+    shared = by_branch.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_branches).select("key")
+    whole = by_branch.join(shared, "key", "left_anti").groupBy("key").agg(F.sum("lines").alias("lines"), *merged_fields())
+    apart = by_branch.join(shared, "key", "left_semi")
+    return apart.unionByName(whole.withColumn("branch", F.lit(""))).select("key", "branch", "lines", *ENTITY_FIELDS[1:])
+
+
 def dedupe_per_source(keyed: DataFrame) -> DataFrame:
     """Merging within each source: one row per (source_id, key)."""
     return keyed.groupBy("source_id", "key").agg(
@@ -56,24 +79,6 @@ def entity_sources(keyed: DataFrame, entities: DataFrame, sources: DataFrame) ->
     )
 
 
-def origin_matrix(entities: DataFrame, provenance: DataFrame, labels: list[str]) -> DataFrame:
-    """Wide provenance: entity id, merge key, name, address, cp, then one
-    column per source label holding ``X`` when that source lists the
-    business and ``''`` otherwise.
-
-    ``labels`` is the ordered list of source labels (one per extract pair,
-    a driver-side list of file names, not of data rows); a pivot on it
-    replaces one join per source.
-    """
-    flags = (
-        provenance.groupBy("key")
-        .pivot("label", labels)
-        .agg(F.first(F.lit("X")))
-    )
-    flags = flags.select("key", *[F.coalesce(F.col(f"`{lab}`"), F.lit("")).alias(lab) for lab in labels])
-    return entities.select("key", "id", "merge_key", "name", "address", "cp").join(flags, "key", "left")
-
-
 def merged_file_order():
     """Sort key of the merged and origin files: département, collated name, id
     (which two businesses share when a file repeats an id), key."""

@@ -8,6 +8,7 @@ is Spark expressions, joins and aggregations.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,19 @@ def detail_links(fields: DataFrame) -> DataFrame:
     )
 
 
+def link_urls() -> Column:
+    """The business links of a stored result page as an array, null for links
+    without an address.  Unlike ``detail_links`` it leaves the page's other
+    columns in place, which a stream needs to keep its event time."""
+
+    @F.pandas_udf("array<string>")
+    def read(profiles: pd.Series, urls: pd.Series, numbers: pd.Series, pages: pd.Series) -> pd.Series:
+        rows = zip(profiles, urls, numbers, pages)
+        return pd.Series([html_fields.result_page_fields(p, u, int(n), html_fields.parse(html))["link_urls"] for p, u, n, html in rows], dtype=object)
+
+    return read("profile", "url", "page_no", "html")
+
+
 def next_pages(fields: DataFrame) -> DataFrame:
     return fields.select("page_id", "next_url")
 

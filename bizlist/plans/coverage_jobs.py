@@ -56,3 +56,8 @@ def consolidate_shard_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         result, page_ops.detail_links(result), page_ops.validate_detail_pages(detail), pages
     )
     return coverage.consolidate_shard_ids(numbered)
+
+
+def harvest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start, end and partitions of each uninterrupted run in the shard log."""
+    return coverage.harvest_sessions(read_table(spark, base_dir, "shard_log"))

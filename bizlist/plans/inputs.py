@@ -32,6 +32,12 @@ class MergeInputs:
         stored.written_attributes = materialize(stored.keyed_attributes(), "keyed-attributes")
         return stored
 
+    def of_sources(self, condition: str) -> MergeInputs:
+        """The inputs from the sources that meet ``condition`` alone, under the
+        numbers that they have among all."""
+        sources = self.sources.where(condition)
+        return MergeInputs(self.listings, self.attributes, sources, extracts.keyed_listings(self.listings, sources))
+
     def keyed_attributes(self) -> DataFrame:
         if self.written_attributes is not None:
             return self.written_attributes

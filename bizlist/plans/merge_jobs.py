@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import merge
+from ..operators import merge, provenance
+from ..operators.ordering import with_rank
 from ..sources import extracts
 from ..sources.tables import ENTITY_FIELDS
-from .inputs import merge_inputs, repaired_entities
+from .inputs import MergeInputs, merge_inputs, repaired_entities
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -39,6 +41,11 @@ def merge_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_view(merge_inputs(spark, base_dir).entities().select(*ENTITY_FIELDS), "entities")
 
 
+def branch_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged businesses, with the branches behind a shared key kept apart."""
+    return merge.branch_catalogue(merge_inputs(spark, base_dir).keyed)
+
+
 def dedupe_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.dedupe_per_source(merge_inputs(spark, base_dir).keyed)
 
@@ -48,26 +55,32 @@ def entity_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.entity_sources(m.keyed, m.entities(), m.sources)
 
 
+def ranked_origin(m: MergeInputs, entities: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Origin file rows with their ``flags`` and ``rank``, and the labels of the
+    sources that the flags stand for."""
+    # One label per extract pair: a list of file names, not of data rows.
+    labels = [r["label"] for r in m.sources.orderBy("source_id").select("label").collect()]
+    rows = provenance.origin_rows(entities, provenance.source_sets(m.keyed), len(labels))
+    return with_rank(rows, merge.merged_file_order()), labels
+
+
 def origin_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Origin file rows: the entity columns, one ``X`` flag column per source
     label, and ``rank``, the row's position in the merged file's order."""
-    from ..operators.ordering import with_rank
-
     m = merge_inputs(spark, base_dir)
-    entities = m.entities()
-    provenance = merge.entity_sources(m.keyed, entities, m.sources)
-    # One label per extract pair: a list of file names, not of data rows.
-    labels = [r["label"] for r in m.sources.orderBy("source_id").select("label").collect()]
-    wide = merge.origin_matrix(entities, provenance, labels)
-    ranked = with_rank(wide, merge.merged_file_order())
-    return ranked.select("id", "merge_key", "name", "address", "cp", *labels, "rank")
+    ranked, labels = ranked_origin(m, m.entities())
+    flags = [F.col("flags")[i].alias(label) for i, label in enumerate(labels)]
+    return ranked.select("id", "merge_key", "name", "address", "cp", *flags, "rank")
+
+
+def source_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many merged businesses each exact set of sources lists."""
+    return provenance.source_combinations(provenance.source_sets(merge_inputs(spark, base_dir).keyed))
 
 
 def merged_file_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position of every merged business in the merged file: département
     (first two postcode characters), collated name, then id."""
-    from ..operators.ordering import with_rank
-
     ranked = with_rank(merge_inputs(spark, base_dir).entities(), merge.merged_file_order())
     return ranked.select("key", "id", "rank")
 

@@ -123,7 +123,7 @@ def assign_slugs(entities: DataFrame, pure: bool = False) -> DataFrame:
     )
     if pure:
         return base.select("key", F.col("bare").alias("post_name"))
-    order = ["_fn", "cp_repaired", "id"]
+    order = ["_fn", "cp_repaired", "id", "key"]
     out = _spread_slug_positions(base, order)
     post = (
         F.when(F.col("rn") == 1, F.col("bare"))

@@ -136,7 +136,7 @@ def export_items(
 
     One row per business and location slug (a postcode shared by two places
     exports the business twice).  Every rollup is one aggregation joined by
-    key; every value finally gets the field cleaning.
+    key; every value gets the field cleaning, once.
     """
     m = m or merge_inputs(spark, base_dir)
     # Every column family below reads the merged businesses or the keyed
@@ -154,7 +154,6 @@ def export_items(
         "key", "id", "name", "mail", "cp_repaired", "additional",
         address.alias("address"),
         *publish.opening_hours("hours"),
-        *publish.item_text_columns(as_of, no_text),
     ).withColumn("query", geocode_query("address"))
     base = base.join(replies.select("query", "hit", "latitude", "longitude"), "query", "left")
     base = base.withColumn("streetview", F.when(F.col("hit"), F.lit("1")).otherwise(F.lit("0")))
@@ -172,13 +171,13 @@ def export_items(
     hit = F.col("streetview") == "1" if geocode else F.lit(False)
     values = {
         "post_name": F.col("post_name"),
-        "post_title": F.col("post_title"),
-        "post_status": F.col("post_status"),
-        "post_content": F.col("post_content"),
-        "post_excerpt": F.col("post_excerpt"),
+        "post_title": F.col("name"),
+        "post_status": F.lit("publish"),
+        "post_content": F.lit("") if no_text else F.col("additional"),
+        "post_excerpt": F.lit("") if no_text else F.substring("additional", 1, 100),
         "post_author": F.lit("1"),
         "post_parent": F.lit("0"),
-        "post_date": F.col("post_date"),
+        "post_date": publish.post_date(as_of),
         "comment_status": F.lit("closed"),
         "ping_status": F.lit("open"),
         "ait-items": F.coalesce("categories", F.lit("")),

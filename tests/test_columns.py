@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlist.functions import geo, text
+from bizlist.functions.geo import reply_fields
 from bizlist.operators import coverage, pages, publish
 from bizlist.sources.extracts import merge_key
 
@@ -147,3 +148,9 @@ def test_read_dictionary_and_geo_files(spark, tmp_path):
 def test_fold_decomposed_accents(spark):
     assert one(spark, text.fold, "Café Léa") == "CAFE LEA"
     assert one(spark, text.fold, "Œuvre") == "ŒUVRE"
+
+
+def test_a_reply_needs_a_status_of_text(spark):
+    bodies = ['{"status": "OK"}', '{"status": "5"}', '{"status": 5}', '{"status": true}', '{"status": {"a": 1}}', '{"status": null}', "{}", "<html>", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r.parsed for r in rows.select(reply_fields("body")["parsed"].alias("parsed")).collect()] == [True, True] + [False] * 7

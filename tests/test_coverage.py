@@ -41,7 +41,7 @@ def test_plan_and_resume(spark, small_dir, tmp_path):
     assert parts[0] not in left and parts[1] not in left and parts[2] in left
     assert left <= {r.partition_id for r in rows}
 
-    back = coverage.read_shards(spark, str(tmp_path / "shards" / "A"), plan)
+    back = coverage.read_shards(spark, str(tmp_path / "shards" / "A"), plan, "n118", "cafés")
     assert sorted(r.id for r in back.collect()) == sorted(f"{p}-000000" for p in parts[:2])
 
 
@@ -50,13 +50,19 @@ def test_resumed_run_keeps_one_copy(spark, tmp_path):
     lines = spark.createDataFrame([("001", "0", "Chez Test"), ("002", "0", "Chez Rien")], "partition_id string, id string, name string")
     attrs = lines.where("partition_id = '001'").selectExpr("partition_id", "id", "'WebSite' as type")
     shards, log = str(tmp_path / "shards"), str(tmp_path / "log")
-    lines.write.partitionBy("partition_id").parquet(f"{shards}/A")
+    named = lines.selectExpr("*", "'pj' as profile", "'garage' as search")
+    named.write.partitionBy("profile", "search", "partition_id").parquet(f"{shards}/A")
     write_extract_shards(lines, attrs, shards, log, "pj", "garage")
     plan = lines.select("partition_id")
-    assert sorted(r.id for r in coverage.read_shards(spark, f"{shards}/A", plan).collect()) == ["001-000000", "002-000000"]
-    assert [r.id for r in coverage.read_shards(spark, f"{shards}/B", plan).collect()] == ["001-000000"]
+    assert sorted(r.id for r in coverage.read_shards(spark, f"{shards}/A", plan, "pj", "garage").collect()) == ["001-000000", "002-000000"]
+    assert [r.id for r in coverage.read_shards(spark, f"{shards}/B", plan, "pj", "garage").collect()] == ["001-000000"]
     marks = sorted((r.partition_id, r.file_kind, r.row_count) for r in spark.read.parquet(log).collect())
     assert marks == [("001", "A", 1), ("001", "B", 1), ("002", "A", 1), ("002", "B", 0)]
+    # Another search in the same folder loses nothing, though its partitions are the same.
+    write_extract_shards(lines.withColumn("name", F.lit("Taxi")), attrs, shards, log, "pj", "taxi")
+    for search, names in (("garage", {"Chez Test", "Chez Rien"}), ("taxi", {"Taxi"})):
+        found = coverage.read_shards(spark, f"{shards}/A", plan, "pj", search).collect()
+        assert len(found) == 2 and {r.name for r in found} == names
 
 
 def test_plan_per_profile(spark, small_dir):
@@ -76,8 +82,7 @@ def test_sorted_extract_files(spark, small_dir, tmp_path):
     out = str(tmp_path / "sorted")
     ranked = report_jobs.sorted_extract_order(spark, small_dir, out).collect()
     for file in {r.source_file for r in ranked}:
-        folder = os.path.join(out, "file=" + file.replace("/", "%2F"))
-        text = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in sorted(os.listdir(folder)) if p.startswith("part-"))
+        text = open(os.path.join(out, file), encoding="utf-8").read()
         rows = list(csv.reader(io.StringIO(text), delimiter=";"))
         assert rows[0][:2] == ["ID", "NAME"]
         wanted = sorted((r["rank"], r.id, r.name) for r in ranked if r.source_file == file)

@@ -7,10 +7,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from bizlist.operators import pages as ops
 from bizlist.operators import records
 from bizlist.plans import page_jobs
+from bizlist.sources.extracts import read_extract_folder
+from bizlist.sources.sinks import quoted_line, write_extract_files
 from bizlist.sources.tables import LISTING_FIELDS
 
 PJ = """<article><div><div><h3>Sites et réseaux sociaux</h3></div>
@@ -106,16 +109,18 @@ def test_search_extract_files(spark, stored, tmp_path):
         ("mw", "bons cafés", True, "A", 1), ("mw", "cafés", False, "A", 1),
     ]
     assert len([r for r in lines if r.kind == "B"]) == 6 and {r["rank"] for r in lines if r.kind == "B"} == {None}
-    files = {}
-    for folder in os.listdir(f"{out}/extracts"):
-        if folder.startswith("file="):
-            parts = sorted(p for p in os.listdir(f"{out}/extracts/{folder}") if p.startswith("part-"))
-            files[folder[5:]] = "".join(open(f"{out}/extracts/{folder}/{p}", encoding="utf-8").read() for p in parts).splitlines()
+    files = {f: open(f"{out}/extracts/{f}", encoding="utf-8").read().splitlines() for f in os.listdir(f"{out}/extracts") if not f.startswith(".")}
     assert set(files) == {"mwA_bons_cafés-france.csv", "mwB_bons_cafés-france.csv", "mwA_cafés.csv", "mwB_cafés.csv"}
     assert files["mwB_bons_cafés-france.csv"][0] == '"ID";"TYPE";"RAW";"CLEAN";"FLAG"'
     assert files["mwA_bons_cafés-france.csv"][1].startswith('"075-0113-000000";"Café LÉA";"1 rue Haute"')
     assert all(len(rows) == (2 if "A_" in name else 4) for name, rows in files.items())
     assert [r.page_id for r in spark.read.parquet(f"{out}/rejected-pages").collect()] == [4]
+    # The written files can be merged like any other extracts.
+    back = read_extract_folder(spark, f"{out}/extracts", "A")
+    assert sorted(r.record for r in lines if r.kind == "A") == sorted(r.record for r in back.select(quoted_line(F.array(*LISTING_FIELDS)).alias("record")).collect())
+    with pytest.raises(FileExistsError):
+        write_extract_files(spark.createDataFrame([("mwA_cafés.csv", "A", 1, "x"), ("new.csv", "A", 1, "x")], "file string, kind string, rank long, record string"), f"{out}/extracts")
+    assert not os.path.exists(f"{out}/extracts/new.csv")
 
 
 def test_catalogue(spark, stored):

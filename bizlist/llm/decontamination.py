@@ -107,12 +107,19 @@ def covered_words(spans: Column) -> Column:
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", window_words: int = 10) -> DataFrame:
-    """``key, n_words, n_hit, items`` for every document: its words, those in
-    a window of an item, and the ids of such items as sorted strings."""
-    hits = benchmark_hits(docs, items, key, text, window_words=window_words).withColumnRenamed(key, "_key")
-    counted = docs.select(key, F.size(words(F.col(text))).cast("long").alias("n_words"))
-    return counted.join(hits, F.col(key).eqNullSafe(F.col("_key")), "left").select(
-        key,
+    """``key, n_words, n_hit, items`` for every row of ``docs``: its words, those
+    in a window of an item, and the ids of such items as sorted strings.
+
+    Every row is a document of its own, also without a key or with a repeated
+    one.  A null text has no words.
+    """
+    # A written number tells all rows apart.
+    chosen = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
+    numbered = materialize(chosen, "numbered-documents")
+    hits = benchmark_hits(numbered, items, "_row", "_text", window_words=window_words)
+    counted = numbered.select("_row", "_key", F.size(words(F.col("_text"))).cast("long").alias("n_words"))
+    return counted.join(hits, "_row", "left").select(
+        F.col("_key").alias(key),
         "n_words",
         F.coalesce(covered_words(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

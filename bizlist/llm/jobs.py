@@ -95,7 +95,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, base_dir, "pages"), folder)
 
     def page(record_id: str):
-        return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).cast("long")
+        return F.regexp_extract(record_id, r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
     read = warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type",

@@ -104,15 +104,14 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
 def labelled_sample(docs: DataFrame, key: str = "doc_id", lang: str = "lang", per_language: int = 2000) -> DataFrame:
     """At most ``per_language`` rows of each language, chosen by a hash of
     ``key``: enough to fix the order of the most frequent n-grams."""
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        docs.where(F.col(lang).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(lang).alias("_lang"))
-        .distinct()
-        .withColumn("_n", F.row_number().over(order))
-        .where(F.col("_n") <= per_language)
-        .select("_key")
-    )
+    order = F.xxhash64("_key"), F.col("_key")
+    chosen = docs.where(F.col(lang).isNotNull()).select(F.col(key).alias("_key"), F.col(lang).alias("_lang")).distinct()
+    # A language may hold most rows: first the smallest hashes of its parts, then
+    # the smallest of these.
+    for part in (F.pmod(F.xxhash64("_key", F.lit("part")), F.lit(256)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("_lang", part).orderBy(*order))
+        chosen = chosen.withColumn("_n", place).where(F.col("_n") <= per_language).drop("_n")
+    chosen = chosen.select("_key")
     return docs.join(F.broadcast(chosen), docs[key] == chosen["_key"], "left_semi")
 
 

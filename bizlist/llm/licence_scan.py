@@ -1,10 +1,11 @@
 """Licence statements in texts, by likeness to templates.
 
-Texts and templates are normalised to lower-case words.  A passage bears a
+Texts and templates are normalised to lower-case words.  A run of words bears a
 licence if the Dice coefficient of its word pairs and a template's reaches a
-threshold.  That bounds how far the two may differ in size, and how many of
-the template's pairs may be missing: a text without any of its telling words
-is ruled out at once, and most other passages by their number of pairs.
+threshold.  That bounds how many of the template's pairs may be missing, so a
+statement always holds one of the template's telling words.  A text without any
+is ruled out at once.  Around each telling word, the run of words of the
+template's size is compared that puts the word where the template has it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Parts that several of the full licence texts share.
+_MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+_BSD_TERMS = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT} The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
@@ -25,6 +32,8 @@ TEMPLATES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. {_BSD_DISCLAIMER}"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -65,34 +74,50 @@ def telling_words(words: list[str], missing: float) -> set[str]:
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """``key, line, licence, dice, passage`` for each passage that bears a
-    licence.
-
-    Passages are the lines of a text, numbered from 0, and its paragraphs of
-    several lines, between blank lines, with ``line`` null.  Of several
-    templates that fit the likest counts, then the first by name.
+    """``key, place, licence, dice, passage`` for each licence that a text states.
+
+    ``place`` is the number, from 0, of the first word of ``passage``, its
+    normalised words.  A licence stated several times in a text is reported
+    where it is likest to a template, first in the text if equally so.  Of
+    licences whose passages overlap only the likest counts, then the longest,
+    then the first by name.  Every row is a text of its own, repeated rows too;
+    a null or empty text states nothing.
     """
-    least, most = threshold / (2 - threshold), (2 - threshold) / threshold
-    stated = docs.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, text string")
-    known = stated.withColumn("words", normalised_words(F.col("text"))).withColumn("own", word_pairs(F.col("words")))
-    fewest, largest = known.agg(F.min(F.size("own")) * least, F.max(F.size("own")) * most).first()
-    telling = sorted(set().union(*(telling_words(r["words"], 1 - least) for r in known.select("words").collect())))
-
-    lines = F.transform(F.split("_text", "\n"), lambda p, i: F.struct(i.alias("line"), p.alias("passage")))
-    paragraphs = F.filter(F.split("_text", r"\n\s*\n"), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
-    unnumbered = F.transform(paragraphs, lambda p: F.struct(F.lit(None).cast("int").alias("line"), p.alias("passage")))
-    passages = (
-        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        .where(F.arrays_overlap(normalised_words(F.col("_text")), F.lit(telling)))
-        .select("_key", F.inline(F.concat(lines, unnumbered)))
-        .withColumn("pairs", word_pairs(normalised_words(F.col("passage"))))
-        .where(F.size("pairs").between(fewest, largest))
-        .select("_key", "line", "passage", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
-    )
-    # One row for each pair of a template: as many as TEMPLATES has words.
-    pairs = F.broadcast(known.select("template", "licence", F.size("own").alias("own_size"), F.explode("own").alias("pair")))
-    near = F.col("size").between(F.col("own_size") * least, F.col("own_size") * most)
-    shared = passages.join(pairs, "pair").where(near).groupBy("_key", "line", "passage", "size", "template", "licence", "own_size").agg(F.count(F.lit(1)).alias("n"))
-    fits = shared.withColumn("dice", 2 * F.col("n") / (F.col("size") + F.col("own_size"))).where(F.col("dice") >= threshold)
-    best = fits.groupBy("_key", "line", "passage").agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "licence")).alias("best"))
-    return best.select(F.col("_key").alias(key), "line", "best.licence", (-F.col("best.unlike")).alias("dice"), "passage")
+    least = threshold / (2 - threshold)
+    stated = docs.sparkSession.createDataFrame([tuple(t) for t in templates], "licence string, text string")
+    known = stated.select("licence", normalised_words(F.col("text")).alias("words")).collect()
+    telling = sorted(set().union(*(telling_words(r["words"], 1 - least) for r in known)))
+    reach = max(len(r["words"]) for r in known)
+    # One row for each telling word of a template: fewer than TEMPLATES has words.
+    anchors = [(w, i, r["licence"], len(r["words"]), r["words"]) for r in known for i, w in enumerate(r["words"]) if w in telling_words(r["words"], 1 - least)]
+    anchors = docs.sparkSession.createDataFrame(anchors, "word string, offset int, licence string, size int, own array<string>")
+    anchors = F.broadcast(anchors.withColumn("own", word_pairs(F.col("own"))))
+
+    split = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).alias("_key"), normalised_words(F.col(text)).alias("words"))
+    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(telling), i)), lambda i: i.isNotNull())
+    # Only the words around a telling one leave the text with it.
+    around = F.transform(places, lambda i: F.struct(
+        i.alias("at"), F.get("words", i).alias("word"), F.least(i, F.lit(reach)).alias("before"),
+        F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach)).alias("near"),
+    ))
+    found = split.where(F.arrays_overlap("words", F.lit(telling))).select("_row", "_key", F.inline(around))
+    start = F.greatest(F.col("before") - F.col("offset"), F.lit(0))
+    passages = found.join(anchors, "word").select(
+        "_row", "_key", "licence", "own", (F.col("at") - F.col("before") + start).alias("place"), F.slice("near", start + 1, F.col("size")).alias("passage")
+    ).withColumn("pairs", word_pairs(F.col("passage")))
+    near = F.size("pairs").between(F.size("own") * least, F.size("own") / least)
+    dice = 2 * F.size(F.array_intersect("pairs", "own")) / (F.size("pairs") + F.size("own"))
+    fits = passages.where(near).withColumn("dice", dice).where(F.col("dice") >= threshold)
+    size = F.size("passage")
+    rank = F.struct(F.col("dice"), size.alias("size"), (-F.col("place")).alias("first"))
+    best = fits.groupBy("_row", "_key", "licence").agg(F.max_by(F.struct("dice", size.alias("size"), "place", "passage"), rank).alias("best"))
+    each = best.groupBy("_row", "_key").agg(F.collect_list(F.struct("licence", "best.*")).alias("all"))
+
+    def overshadowed(a: Column, b: Column) -> Column:
+        meet = (b["place"] < a["place"] + a["size"]) & (a["place"] < b["place"] + b["size"])
+        order = lambda x: F.struct(-x["dice"], -x["size"], x["licence"])
+        return meet & (order(b) < order(a))
+
+    # A text has at most one entry for each licence here.
+    alone = F.filter("all", lambda a: ~F.exists("all", lambda b: overshadowed(a, b)))
+    return each.select("_key", F.inline(alone)).select(F.col("_key").alias(key), "place", "licence", "dice", F.array_join("passage", " ").alias("passage"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..sources.tables import materialize
 
@@ -36,6 +37,22 @@ def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(ranks_path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class Vocabulary:
+    """Token ids of texts, by the fast reader of a ``.tiktoken`` rank file.  Its
+    pattern fails on a million spaces in a row; such texts are read with the
+    ``.json`` file of the same vocabulary beside it, which takes longer."""
+
+    def __init__(self, ranks_path: str) -> None:
+        self.path, self.fast, self.thorough = ranks_path, load_tokenizer(ranks_path), None
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.thorough = self.thorough or Tokenizer.from_file(self.path.removesuffix(".tiktoken") + ".json")
+            return self.thorough.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``key, piece, start, length, ids``: each document's token ids followed
     by ``end_id``, cut into pieces.
@@ -47,11 +64,11 @@ def token_pieces(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(ranks_path)
+        vocabulary = Vocabulary(ranks_path)
         for batch in batches:
             rows, held = [], 0
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(encoding.encode(value.as_py() or "", allowed_special="all") + [end_id], "<u4")
+                ids = np.array(vocabulary.ids(value.as_py() or "") + [end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(name, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]

@@ -13,6 +13,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from uuid import uuid4
 
 import pandas as pd
 import pyarrow as pa
@@ -63,7 +64,7 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 def page_records(page: object, url: str | None, payload: bytes, response: object, date: str, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page, without the blank lines that end each.
     ``response``: the page that this one repeats, if any."""
-    name = f"<urn:page:{page}>"
+    name = f"<urn:page:{page}>" if page is not None else f"<{uuid4().urn}>"
     uri = "".join((url or "").split()) or None
     shared = {"WARC-Date": date, "WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
     if response is not None:
@@ -76,7 +77,7 @@ def page_records(page: object, url: str | None, payload: bytes, response: object
         fields = {"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http; msgtype=response"}
         if number > 1:
             last = len(block) if number == len(parts) else None
-            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Total-Length": last}
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Segment-Origin-ID": name, "WARC-Segment-Total-Length": last}
         segment = number if len(parts) > 1 else None
         yield _record(fields | shared | {"WARC-Segment-Number": segment, "Content-Length": len(part)}, part)
 
@@ -94,8 +95,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Writes gzipped WARC files, one for each task, to the new ``folder``.
 
     Of pages with the same payload the one with the largest key is a response
-    and the others refer to it.  A null payload counts as empty.  Keys are
-    unique and not null.
+    and the others refer to it.  A null payload counts as empty.  Keys
+    are unique; a page without one gets a record of its own under a new name,
+    and neither refers to others nor is referred to.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

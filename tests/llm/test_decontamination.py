@@ -61,3 +61,11 @@ def test_empty_tables_and_missing_ids(spark):
     assert benchmark_hits(docs, items.where("false")).count() == 0
     unnamed = docs.selectExpr("cast(null as long) as doc_id", "text")
     assert sorted(r["n_hit"] for r in contamination(unnamed.limit(1), items.selectExpr("7L as item_id", "text")).collect()) == [40]
+
+
+def test_rows_without_an_id_or_with_the_same(spark):
+    item = prose(1, 40)
+    rows = [(None, "two words"), (None, item), (4, item), (4, prose(2, 30)), (4, f"{item} {item}")]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in found) == [(0, 2, 0), (0, 40, 40), (4, 30, 0), (4, 40, 40), (4, 80, 80)]

@@ -40,6 +40,15 @@ def test_pieces_hold_the_documents_ids(spark):
         assert pieces[i] == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_very_long_white_space(spark):
+    texts = [" " * 2_000_000, "\n" * 2_000_000 + "end", "word " + " \t" * 600_000]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = token_pieces(documents(spark, texts), ranks_file()).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        got = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in pieces if r["doc_id"] == i])
+        assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 @pytest.mark.parametrize("group_pieces", [100_000, 300])
 def test_packing_is_whole_and_tight(spark, group_pieces):
     pick = random.Random(7)

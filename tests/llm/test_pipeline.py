@@ -25,9 +25,9 @@ def test_each_stage_decides(spark, scratch_dir):
         kept[name] = sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in docs.collect())
     assert list(kept.values()) == [
         [-1, 0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 12],
-        [-1, 0, 1, 2, 3, 4, 5, 7, 8],
-        [-1, 0, 1, 2, 3, 4, 5, 8],
-        [-1, 0, 1, 2, 3, 4, 5, 8],
+        [0, 1, 2, 3, 4, 5, 7, 8],
+        [0, 1, 2, 3, 4, 5, 8],
+        [0, 1, 2, 3, 4, 5, 8],
     ]
     (row,) = docs.where("doc_id = 8").collect()
     assert row["text"] == texts[8].replace(secret, "[SECRET]") and row["n_chars"] == len(row["text"])
@@ -43,6 +43,18 @@ def test_secrets_of_documents_without_an_id(spark):
     assert sorted(texts) == sorted(f'{prose(i, 20)} token = "[SECRET]" end' for i in range(4))
 
 
+def test_documents_without_an_id_are_judged_one_by_one(spark, scratch_dir):
+    item = prose(50, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    texts = [prose(1, 90), prose(2, 90), f"{item} {prose(3, 50)}", prose(1, 90)]
+    for shared in ("null", "5L"):
+        docs = documents(spark, texts).selectExpr(f"cast({shared} as long) as doc_id", "text", "lang", "source", "n_chars")
+        clean = corpus_pipeline.without_benchmark_passages(spark, docs, scratch_dir)
+        assert sorted(r["text"] for r in clean.collect()) == sorted([texts[0], texts[1], texts[3]])
+        left = corpus_pipeline.without_near_duplicates(spark, docs, scratch_dir)
+        assert sorted(r["text"] for r in left.collect()) == sorted(texts[:3])
+
+
 def test_no_documents(spark, scratch_dir, small_dir):
     docs = read_table(spark, small_dir, "documents").where("false")
     for _, stage in corpus_pipeline.STAGES:

@@ -26,25 +26,28 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return told.where(known).select("_doc.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a written row number, as ids may be missing or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
-    Of rows with the same id one stays; rows without an id all stay."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-    return left.dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns)
+    """The first stored document of each group of near duplicates."""
+    numbered = _numbered(docs)
+    others = simhash.near_duplicates(numbered, "_row").where("_row <> component_id").select("_row")
+    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits, docs["doc_id"].eqNullSafe(hits["doc_id"]), "left_anti")
+    numbered = _numbered(docs)
+    hits = decontamination.benchmark_hits(numbered, read_table(spark, sf_dir, "benchmark"), "_row")
+    return numbered.join(hits, "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts blotted out."""
-    # Ids may be missing or repeated; a written number tells all rows apart.
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered = _numbered(docs)
     clean = secret_scan.redact(numbered, secret_scan.scan_secrets(numbered, "_row"), "_row").drop("_row")
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

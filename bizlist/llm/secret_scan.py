@@ -1,9 +1,9 @@
 """Credentials in texts, with false findings removed by a random forest.
 
-Every long run of letters and digits with a digit in it is a candidate.  The
-forest judges it by its length, how often the kind of character changes, how
-much of it dictionary words cover, the path of its text and the words next to
-it.
+Every long run of letters and digits is a candidate.  The forest judges it by
+its length, how often the kind of character changes, how much of it dictionary
+words cover, the path of its text and the words next to it.  It is trained on
+labelled findings.
 """
 
 from __future__ import annotations
@@ -14,28 +14,22 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
+from .secret_examples import WORDS, labelled_lines
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = r"(?=[A-Za-z0-9+/_.-]{12})[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*"
+"""Letters, digits and signs that credentials are written with; dots between."""
 
-DICTIONARY = (
-    "access", "account", "admin", "article", "build", "cache", "change", "class", "client", "config", "content",
-    "data", "default", "demo", "dummy", "error", "example", "fake", "field", "file", "group", "header", "image",
-    "index", "insert", "item", "label", "link", "list", "local", "main", "message", "model", "module", "name",
-    "number", "object", "order", "page", "param", "pass", "path", "placeholder", "price", "product", "public",
-    "release", "request", "result", "sample", "server", "service", "session", "size", "style", "table", "test",
-    "text", "title", "type", "update", "user", "value", "version", "view", "word", "your",
-)
-"""Words that names and placeholders are made of, and credentials are not."""
+LEAST_SIZE, LEAST_WITHOUT_DIGIT = 12, 20
 
 CREDENTIAL_NAMES = r"token|secret|passw|pwd|credential|bearer|auth|api|key"
 PLACEHOLDER_NAMES = r"example|sample|dummy|fake|test|placeholder"
 TEST_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([/_.-]|$)"
 
-FEATURES = ("length", "changes", "digits", "covered", "quoted", "assigned", "named", "placeholder", "test_path")
+FEATURES = ("length", "changes", "spoken", "digits", "dots", "covered", "quoted", "assigned", "named", "placeholder", "test_path")
 
 _KEPT = ("doc", "place", "secret")
 
@@ -49,7 +43,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     split = docs.select(F.col(key).alias("doc"), where.alias("path"), F.split(text, r"\s+").alias("words"))
     words = split.select("doc", "path", "words", F.posexplode("words").alias("place", "word"))
-    long = words.where((F.length("word") >= 16) & F.col("word").rlike(CANDIDATE) & F.col("word").rlike("[0-9]"))
+    long = words.where((F.length("word") >= LEAST_SIZE) & F.col("word").rlike(CANDIDATE))
     first = F.greatest(F.col("place") - 2, F.lit(0))
     before = F.lower(F.array_join(F.slice("words", first + 1, F.col("place") - first), " "))
     after = F.lower(F.coalesce(F.try_element_at("words", F.col("place") + 2), F.lit("")))
@@ -65,27 +59,30 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     found = long.select("doc", "place", *(v.alias(n) for n, v in about.items()), parts)
     secret, size, context = F.col("secret"), F.length("secret"), F.lower(F.concat("lead", "gap"))
     kinds = F.translate(secret, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+    sounds = "".join("a" if c in "aeiouy" else "b" for c in string.ascii_lowercase)
     features = {
         "length": size,
         "changes": (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / (size - 1),
+        # Vowels and consonants take turns more often in words than by chance.
+        "spoken": (F.length(F.regexp_replace(F.translate(F.lower(secret), string.ascii_lowercase, sounds), r"(.)\1+", "$1")) - 1) / (size - 1),
+        "dots": size - F.length(F.replace(secret, F.lit("."), F.lit(""))),
         "digits": 1 - F.length(F.regexp_replace(secret, "[0-9]", "")) / size,
-        "covered": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join(DICTIONARY), "")) / size,
+        "covered": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join(sorted(WORDS, key=len, reverse=True)), "")) / size,
         "quoted": F.col("quoted"),
         "assigned": context.rlike(r"[=:]\W*$"),
         "named": context.rlike(CREDENTIAL_NAMES),
         "placeholder": F.col("placeholder"),
         "test_path": F.col("test_path"),
     }
-    return found.where(secret.rlike("[0-9]")).select(*_KEPT, *(v.cast("double").alias(n) for n, v in features.items()))
+    long_enough = size >= F.when(secret.rlike("[0-9]"), LEAST_SIZE).otherwise(LEAST_WITHOUT_DIGIT)
+    return found.where(long_enough).select(*_KEPT, *(v.cast("double").alias(n) for n, v in features.items()))
 
 
-def clear_cases() -> Column:
-    """Labels candidates that leave no doubt: true for a mix of letters and
-    digits assigned to a credential's name, false for numbers, dictionary
-    words and placeholders; null for the rest."""
-    harmless = (F.col("digits") == 1) | (F.col("covered") > 0.5) | (F.col("placeholder") == 1) | (F.col("test_path") == 1)
-    certain = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("changes") >= 0.2)
-    return F.when(harmless, False).when(certain, True)
+def labelled_findings(spark: SparkSession, lines: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """Candidates of the labelled lines with ``is_secret``."""
+    rows = [(i, text, secret) for i, (text, secret) in enumerate(lines or labelled_lines())]
+    table = spark.createDataFrame(rows, "line long, text string, is_secret boolean")
+    return candidates(table, "line", path=None).join(table.select(F.col("line").alias("doc"), "is_secret"), "doc")
 
 
 @dataclass
@@ -124,10 +121,11 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
 
     A string is judged by the place that makes it likeliest to be a credential.
     ``labelled`` has candidates of earlier scans with a checked ``is_secret``;
-    without it the forest learns from the clear cases in ``docs``.
+    without it the forest learns from ``labelled_findings``.  Every row is a text
+    of its own; rows that share a ``key`` have their findings under it together.
     """
     found = materialize(candidates(docs, key, text, path), "secret-candidates")
-    known = found.withColumn("is_secret", clear_cases()).where("is_secret is not null") if labelled is None else labelled
+    known = labelled_findings(docs.sparkSession) if labelled is None else labelled
     judged = materialize(train_filter(known).judge(found), "judged-secrets")
     surest = materialize(judged.groupBy("secret").agg(F.max("probability").alias("probability")), "surest-secrets")
     everywhere = judged.select(*_KEPT).join(surest, "secret").select(*_KEPT, "probability")

@@ -3,7 +3,8 @@
 import random
 
 from bizlist.llm import jobs
-from bizlist.llm.secret_scan import candidates, redact, scan_secrets
+from bizlist.llm.secret_examples import labelled_lines
+from bizlist.llm.secret_scan import candidates, labelled_findings, redact, scan_secrets, train_filter
 
 from .rows import documents, prose
 
@@ -25,7 +26,7 @@ def test_findings_and_redaction(spark):
     found = scan_secrets(docs)
     rows = found.collect()
     kept = {r["secret"] for r in rows if r["is_secret"]}
-    assert kept == set(secrets) and len(rows) == 12 + 10 + 5 + 4
+    assert kept == set(secrets) and len(rows) == 12 + 10 + 5 + 4 + 1
     clean = {r["doc_id"]: r for r in redact(docs, found).collect()}
     assert len(clean) == len(texts) and clean[27]["text"] is None and clean[0]["features"] == "x"
     for i, text in enumerate(texts):
@@ -62,3 +63,23 @@ def test_every_planted_token(spark, small_dir):
     planted = docs.where(r"""text rlike '(?i)token\\W+=\\W+"[0-9a-f]{40}"'""").count()
     found = jobs.secret_findings(spark, small_dir).where("is_secret")
     assert found.select("doc_id").distinct().count() == planted > 0
+
+
+def test_precision_and_recall_on_held_out_findings(spark):
+    """Trained on some lines, judged on others with other made-up strings."""
+    model = train_filter(labelled_findings(spark, labelled_lines(30, seed=1)))
+    held_out = labelled_findings(spark, labelled_lines(20, seed=2))
+    judged = model.judge(held_out).join(held_out.select("doc", "place", "secret", "is_secret"), ["doc", "place", "secret"]).collect()
+    found = [r for r in judged if r["probability"] >= 0.5]
+    right = sum(r["is_secret"] for r in found)
+    assert right / len(found) > 0.95 and right / sum(r["is_secret"] for r in judged) > 0.95
+
+
+def test_bearer_tokens_and_secrets_without_digits(spark):
+    """The credentials are random strings made up for the test."""
+    import string
+
+    dotted = ".".join(made_up(n, string.ascii_letters + string.digits) for n in (20, 44, 43))
+    letters = made_up(28, string.ascii_letters)
+    texts = [f"{prose(1, 9)} Authorization: Bearer {dotted}", f'"client_secret": "{letters}"', f"{prose(2, 9)} unquestionableresponsibilities {prose(3, 9)}"]
+    assert {r["secret"] for r in scan_secrets(documents(spark, texts)).where("is_secret").collect()} == {dotted, letters}

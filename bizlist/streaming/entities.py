@@ -1,18 +1,21 @@
 """A stored entity table kept up to date as extract files arrive.
 
-The store holds three logs below its root folder, each written one batch at
-a time into its own ``batch_id=N`` sub-folder:
+The store holds logs below its root folder, each written one batch at a time
+into its own ``batch_id=N`` sub-folder:
 
-* ``lines``    – keyed listing lines of every applied file;
-* ``entities`` – for each batch, the re-merged businesses whose keys the
-  batch touched (merged over all lines stored so far);
+* ``entities`` – the businesses whose keys a batch touched, merged from their
+  stored rows and the batch's lines;
+* ``ids``      – the smallest id of each business in each extract file;
+* ``sources``  – the numbers of the extract files;
 * ``applied``  – the parts of files a batch applied, written last, so a batch that
   stopped half-way is redone under the same id and a finished file is
   skipped when offered again.
 
-The current table is the newest entity row per key.  Because a re-merge
-always covers every stored line of a key, the result equals a full merge of
-all files, whatever the split into batches or their order.
+Every field of a business is a maximum, so merging its stored row with new
+lines gives the same as merging all its lines again.  Old lines are neither kept
+nor read: a batch costs its own lines and the businesses they touch, also for a
+switchboard number with very many lines.  The result equals a full merge of all
+files, whatever the split into batches or their order.
 """
 
 from __future__ import annotations
@@ -20,13 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import merge_entities
+from ..operators.merge import merged_fields
 from ..sources.extracts import keyed_listings, qualify_id
 from ..sources.tables import ENTITY_FIELDS, materialize
 from . import upsert_log
 
 
-# Stored lines are partitioned by a hash bucket of their key, so re-merging
+# Stored businesses are partitioned by a hash bucket of their key, so merging
 # the keys of one batch reads only the buckets that batch touches.  A store
 # keeps the bucket count it was created with (in its ``layout`` table).
 DEFAULT_KEY_BUCKETS = 64
@@ -49,11 +52,13 @@ class EntityStore:
     def _log(self, name: str) -> DataFrame | None:
         return upsert_log.read_log(self.spark, f"{self.root}/{name}")
 
-    def applied_parts(self) -> DataFrame:
+    def applied_parts(self, batch_id: int) -> DataFrame:
+        """The parts that other batches applied.  A batch that is run again under
+        its own id does all its work again."""
         log = self._log("applied")
         if log is None:
             return self.spark.createDataFrame([], "part string")
-        return log.select("part").distinct()
+        return log.where(F.col("batch_id") != batch_id).select("part").distinct()
 
     def apply(self, lines: DataFrame, sources: DataFrame, batch_id: int) -> None:
         """Upserts the businesses touched by new extract lines.
@@ -66,20 +71,25 @@ class EntityStore:
         """
         if "part" not in lines.columns:
             lines = lines.withColumn("part", F.col("source_file"))
-        new = lines.join(self.applied_parts(), "part", "left_anti")
+        new = lines.join(self.applied_parts(batch_id), "part", "left_anti")
         files = F.broadcast(sources.select("source_id", F.col("path_a").alias("source_file")))
         keyed = keyed_listings(new, sources).withColumn("bucket", self._bucket(F.col("key"))).join(files, "source_id")
         upsert_log.write_batch(files, f"{self.root}/sources", batch_id)
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/lines/batch_id={batch_id}")
-        stored = self._log("lines")
-        this_batch = stored.where(F.col("batch_id") == batch_id)
-        touched = this_batch.select("bucket", "key").distinct()
-        # Joining on the partition column lets dynamic partition pruning skip
-        # the buckets this batch did not touch.
-        merged = merge_entities(
-            stored.join(touched, ["bucket", "key"], "left_semi").drop("batch_id", "bucket", "source_file")
-        )
-        upsert_log.write_batch(merged.withColumn("seq", F.lit(batch_id)), f"{self.root}/entities", batch_id)
+        own = F.min(F.regexp_replace("id", "^[0-9]+-", "")).alias("own")
+        arrived = materialize(keyed.groupBy("bucket", "key", "source_file").agg(own, *merged_fields()), "arrived-businesses")
+        upsert_log.write_batch(arrived.select("key", "source_file", "own"), f"{self.root}/ids", batch_id)
+        rows = arrived.select("bucket", *ENTITY_FIELDS)
+        stored = self._log("entities")
+        if stored is not None:
+            # Joining on the partition column lets dynamic partition pruning skip
+            # the buckets this batch did not touch.
+            touched = rows.select("bucket", "key").distinct()
+            before = stored.where(F.col("batch_id") < batch_id).join(touched, ["bucket", "key"], "left_semi")
+            rows = rows.unionByName(before.select("bucket", *ENTITY_FIELDS))
+        merged = rows.groupBy("bucket", "key").agg(*merged_fields()).withColumn("seq", F.lit(batch_id))
+        # Written aside first: the target may be read while a batch is redone.
+        merged = materialize(merged, "merged-businesses")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/entities/batch_id={batch_id}")
         parts = new.select("part").distinct()
         upsert_log.write_batch(parts, f"{self.root}/applied", batch_id)
 
@@ -96,8 +106,7 @@ class EntityStore:
         numbering = self._log("sources")
         newest = numbering.agg(F.max("batch_id")).first()[0]
         numbering = numbering.where(F.col("batch_id") == newest).select("source_file", "source_id")
-        own = F.regexp_replace("id", "^[0-9]+-", "").alias("own")
-        first = self._log("lines").select("key", "source_file", own).groupBy("key", "source_file").agg(F.min("own").alias("own"))
+        first = self._log("ids").groupBy("key", "source_file").agg(F.min("own").alias("own"))
         return first.join(F.broadcast(numbering), "source_file").groupBy("key").agg(F.min(qualify_id(F.col("source_id"), F.col("own"))).alias("id"))
 
     def next_batch_id(self) -> int:

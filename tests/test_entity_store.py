@@ -31,6 +31,8 @@ def test_batches_in_any_order(spark, small_dir, tmp_path):
     for batch_id, chosen in enumerate([late, early, late]):
         files = sources.where(F.col("source_id").isin(chosen)).select(F.col("path_a").alias("source_file"))
         store.apply(listings.join(files, "source_file", "left_semi"), sources, batch_id)
+        if batch_id == 1:  # a finished batch run again under its own id
+            store.apply(listings.join(files, "source_file", "left_semi"), sources, batch_id)
     assert rows_of(store.entities().collect()) == rows_of(full.select(*store.entities().columns).collect())
 
 

@@ -1,8 +1,7 @@
 """The directory export: item fields, slugs, coordinates and the item table.
 
 Every step works on one row per business (or per business and location)
-and joins the per-business rollups by key, replacing the reference flow's
-per-business lookup queries with one aggregation and one join each.
+and joins the per-business rollups by key: one aggregation and one join each.
 """
 
 from __future__ import annotations

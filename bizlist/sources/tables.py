@@ -73,14 +73,15 @@ def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(setting, before)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Writes ``df`` as Parquet below the checkpoint root and reads it back.
 
     This cuts lineage in a single pass (``checkpoint()`` computes its input
     twice), keeps columnar pruning for later reads and gives the optimizer
-    the table's real size.  The folder is new for every call.
+    the table's real size.  The folder is new for every call.  ``codec`` names
+    the compression: ``zstd`` takes less disk and more time than the default.
     """
     path = fresh_dir(df.sparkSession, purpose)
     with _shuffle_files_removed(df.sparkSession):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=codec)
     return df.sparkSession.read.parquet(path)

@@ -123,7 +123,7 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     quality, less that under a model of all documents."""
     docs = read_table(spark, base_dir, "documents")
     good = read_table(spark, base_dir, "labels").where("quality = 1")
-    return lm_scoring.score_documents(docs, lm_scoring.learn_difference(docs, good))
+    return lm_scoring.score_documents(docs, good)
 
 
 def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

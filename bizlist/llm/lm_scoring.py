@@ -156,7 +156,7 @@ def score_documents(
     text: str = "text",
     mix: float = 0.5,
     block_bytes: int = 2_000_000,
-    bucket_bytes: int = 8_000_000,
+    bucket_bytes: int = 4_000_000,
 ) -> DataFrame:
     """``key, n_words, loss_difference`` for each row of ``docs``: the mean loss
     under the target model less that under the background model.

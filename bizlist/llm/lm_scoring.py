@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, in lower case, and how many each text has."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    # Arrow reads past the end of a text that ends in white space, and then may
+    # leave the space on the last word: such texts are trimmed first.
+    parts = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
     words = parts.flatten()
     full = pc.greater(pc.binary_length(words), 0)
     text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(parts))
@@ -38,6 +41,16 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Four rows of counts, compressed: most are small."""
+    return pa.compress(np.ascontiguousarray(counts), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type, n_keys: int) -> np.ndarray:
+    size = 4 * n_keys * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(packed, size, "zstd"), kind).reshape(4, n_keys)
+
+
 @dataclass
 class BlockCounts:
     """What one block counts.  ``keys`` are hashes of its distinct pairs and then
@@ -109,8 +122,8 @@ def _blocks(docs: DataFrame, key_type: str, block_bytes: int) -> DataFrame:
 
 def _counts_elsewhere(blocks: DataFrame, n_buckets: int) -> DataFrame:
     """For each block and bucket, which of its keys other blocks have too
-    (``places`` in the order of ``BlockCounts.buckets``) and their ``counts``
-    there.  One row of each bucket also has its number of different words and
+    (``shared`` has a bit for each, in the order of ``BlockCounts.buckets``) and
+    their packed ``counts`` there.  One row of each bucket also has its number of different words and
     of words in all.  Within a bucket 48 bits tell keys apart."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +131,7 @@ def _counts_elsewhere(blocks: DataFrame, n_buckets: int) -> DataFrame:
             for i, block in enumerate(batch.column("block")):
                 own = BlockCounts.of(*(batch.column(c)[i].values for c in ("text", "counted", "target")))
                 short, counts = own.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6], own.counts.astype(np.uint32)
-                bucket, keys, counts = zip(*((b, short[places].tobytes(), counts[:, places].tobytes()) for b, places in own.buckets(n_buckets)))
+                bucket, keys, counts = zip(*((b, short[places].tobytes(), _packed(counts[:, places])) for b, places in own.buckets(n_buckets)))
                 yield pa.RecordBatch.from_pydict({"block": [block.as_py()] * len(bucket), "bucket": bucket, "keys": keys, "counts": counts})
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
@@ -126,25 +139,23 @@ def _counts_elsewhere(blocks: DataFrame, n_buckets: int) -> DataFrame:
         long = np.zeros((sum(sizes), 8), np.uint8)
         long[:, :6] = np.frombuffer(b"".join(asked["keys"]), np.uint8).reshape(-1, 6)
         key_of, keys = pd.factorize(long.view("<u8").ravel())
-        own = np.hstack([np.frombuffer(part, np.uint32).reshape(4, -1) for part in asked["counts"]])
+        own = np.hstack([_unpacked(part, np.uint32, n) for part, n in zip(asked["counts"], sizes)])
         total = np.stack([np.bincount(key_of, row, len(keys)).astype(np.int64) for row in own])
-        shared = np.flatnonzero((total[0] + total[2])[key_of] > own[0].astype(np.int64) + own[2])
-        starts = np.cumsum(sizes) - sizes
-        cuts = np.searchsorted(shared, starts[1:])
-        places = (shared - np.repeat(starts, np.diff([0, *cuts, len(shared)]))).astype(np.uint32)
+        shared = (total[0] + total[2])[key_of] > own[0].astype(np.int64) + own[2]
+        ends = np.cumsum(sizes)[:-1]
         elsewhere = total[:, key_of[shared]] - own[:, shared]
         is_word = (keys & np.uint64(1)).astype(bool)
         once = np.arange(len(asked)) == 0
         return asked[["block", "bucket"]].assign(
-            places=[part.tobytes() for part in np.split(places, cuts)],
-            counts=[part.tobytes() for part in np.split(elsewhere, cuts, axis=1)],
+            shared=[np.packbits(part).tobytes() for part in np.split(shared, ends)],
+            counts=[_packed(part) for part in np.split(elsewhere, np.cumsum(shared)[ends - 1], axis=1)],
             kinds=once * np.count_nonzero(total[0, is_word]),
             words=once * total[0, is_word].sum(),
             words_target=once * total[1, is_word].sum(),
         )
 
     asked = blocks.select("block", "text", "counted", "target").mapInArrow(ask, "block long, bucket long, keys binary, counts binary")
-    schema = "block long, bucket long, places binary, counts binary, kinds long, words long, words_target long"
+    schema = "block long, bucket long, shared binary, counts binary, kinds long, words long, words_target long"
     return materialize(asked.groupBy("bucket").applyInPandas(answer, schema), "counts-elsewhere", "zstd")
 
 
@@ -189,12 +200,14 @@ def score_documents(
         keys, texts, scored, counted, target = (block.column(c)[0].values for c in ("key", "text", "scored", "counted", "target"))
         own = BlockCounts.of(texts, counted, target)
         places_of = dict(own.buckets(n_buckets))
-        for bucket, places, counts in zip(*(answers.column(c).to_pylist() for c in ("bucket", "places", "counts"))):
-            own.counts[:, places_of[bucket][np.frombuffer(places, np.uint32)]] += np.frombuffer(counts, np.int64).reshape(4, -1)
+        for bucket, shared, counts in zip(*(answers.column(c).to_pylist() for c in ("bucket", "shared", "counts"))):
+            places = places_of[bucket]
+            places = places[np.unpackbits(np.frombuffer(shared, np.uint8), count=len(places)).astype(bool)]
+            own.counts[:, places] += _unpacked(counts, np.int64, len(places))
         difference = own.losses(1, totals[1], kinds, mix) - own.losses(0, totals[0], kinds, mix)
         text_of = np.repeat(np.arange(len(texts)), own.sizes)
         mean = np.bincount(text_of, difference[own.pair_of], len(texts)) / np.maximum(own.sizes, 1)
         return pa.table([keys, own.sizes, pa.array(mean, mask=own.sizes == 0)], [key, "n_words", "loss_difference"]).filter(scored)
 
-    answers = elsewhere.select("block", "bucket", "places", "counts").groupBy("block")
+    answers = elsewhere.select("block", "bucket", "shared", "counts").groupBy("block")
     return blocks.drop("size").groupBy("block").cogroup(answers).applyInArrow(score, f"`{key}` {key_type}, n_words long, loss_difference double")

@@ -3,8 +3,9 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
-from bizlist.llm.lm_scoring import score_documents
+from bizlist.llm.lm_scoring import score_documents, words_of
 
 from .rows import documents, prose
 
@@ -59,6 +60,12 @@ def test_many_blocks_give_the_same_scores(spark):
         assert rows[i] == (None if expected is None else pytest.approx(expected, abs=1e-9))
 
 
+def test_white_space_at_the_end_stays_off_the_last_word():
+    for i in range(3000):
+        words, sizes = words_of(pa.array([f"é{i} " * (i % 50 + 1)]))
+        assert set(words.to_pylist()) == {f"é{i}"} and sizes.tolist() == [i % 50 + 1]
+
+
 def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b d"), (1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
     rows = score_documents(docs, docs.where("doc_id = 1")).collect()

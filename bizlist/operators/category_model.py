@@ -1,12 +1,13 @@
 """Predicting a category for businesses that have none.
 
 A multinomial naive Bayes model over the words of the business name and
-description, trained and applied entirely with Spark aggregations and joins:
+description, trained and applied with Spark aggregations and joins:
 
 * training counts (label, word) pairs and words per label;
-* scoring joins each business's words to the labels that used them, so a
-  business is scored only against labels sharing at least one word, and
-  every unseen word contributes the label's smoothing term.
+* scoring takes blocks of businesses and joins each block's words to the
+  labels that used them, so a business is scored only against labels sharing
+  at least one word, and every unseen word contributes the label's smoothing
+  term.  Scores stay within their block: only the best of each is passed on.
 
 Labels with no word in common with a business are not scored; when no label
 shares a word, the most frequent label is predicted with its prior as
@@ -15,11 +16,15 @@ confidence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import unaccent
 
+HITS_AT_ONCE = 2_000_000
+
 
 def words(df: DataFrame, text_cols: list[str]) -> DataFrame:
     """``key, word``: lower-cased, accent-free words of two letters or more."""
@@ -57,35 +62,67 @@ def train(labelled: DataFrame, text_cols: list[str]) -> tuple[DataFrame, DataFra
     return word_scores, labels
 
 
-def predict(unlabelled: DataFrame, model: tuple[DataFrame, DataFrame], text_cols: list[str]) -> DataFrame:
-    """``key, predicted_category, confidence`` for every row of ``unlabelled``."""
+def _best_labels(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """The likeliest label of each ``key`` of one block, and its share among the
+    labels that have a word in common with it.
+
+    ``rows`` has a word a row, ``model`` every label of each of these words."""
+    model = model.sort_values("word", kind="stable", ignore_index=True)
+    # Codes in the order of the labels: the last of equally likely ones is taken.
+    label_of, labels = pd.factorize(model["label"], sort=True)
+    by_label = model.groupby(label_of)[["prior", "unseen"]].first()
+    prior, unseen = by_label["prior"].to_numpy(), by_label["unseen"].to_numpy()
+    logp = model["logp"].to_numpy()
+    word_of, words = pd.factorize(model["word"])
+    starts, sizes = np.searchsorted(word_of, np.arange(len(words))), np.bincount(word_of, minlength=len(words))
+    key_of, keys = pd.factorize(rows["key"], sort=True)
+    n_words = np.bincount(key_of, minlength=len(keys))
+    place = pd.Index(words).get_indexer(rows["word"])
+    key_of, place = key_of[place >= 0], place[place >= 0]
+    order = np.argsort(key_of, kind="stable")
+    key_of, place = key_of[order], place[order]
+    firsts = np.flatnonzero(np.diff(key_of, prepend=-1))
+    # So many keys at a time that their words and labels stay within memory.
+    part = (np.cumsum(sizes[place]) // HITS_AT_ONCE)[firsts]
+    cuts = [*firsts[np.flatnonzero(np.diff(part, prepend=-1))], len(place)]
+    found = []
+    for start, end in zip(cuts, cuts[1:]):
+        n = sizes[place[start:end]]
+        hits = np.arange(n.sum()) + np.repeat(starts[place[start:end]] - (np.cumsum(n) - n), n)
+        pair_of, pairs = pd.factorize(np.repeat(key_of[start:end], n) * len(labels) + label_of[hits])
+        key, label = np.divmod(pairs, len(labels))
+        score = prior[label] + np.bincount(pair_of, logp[hits]) + (n_words[key] - np.bincount(pair_of)) * unseen[label]
+        order = np.lexsort((label, score, key))
+        key, label, score = key[order], label[order], score[order]
+        last = np.flatnonzero(np.diff(key, append=-1))
+        size = np.diff(last, prepend=-1)
+        total = np.add.reduceat(np.exp(score - np.repeat(score[last], size)), last - size + 1)
+        found.append(pd.DataFrame({"key": keys[key[last]], "label": labels[label[last]], "p": 1 / total}))
+    return pd.concat(found) if found else pd.DataFrame({"key": [], "label": [], "p": []})
+
+
+def predict(unlabelled: DataFrame, model: tuple[DataFrame, DataFrame], text_cols: list[str], block_size: int = 20_000) -> DataFrame:
+    """``key, predicted_category, confidence`` for every row of ``unlabelled``.
+
+    ``block_size`` businesses are scored together.  A larger block shuffles
+    less of the model and takes more memory.
+    """
     word_scores, labels = model
-    w = words(unlabelled, text_cols)
-    n_words = w.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    hits = w.join(word_scores, "word").groupBy("key", "label").agg(
-        F.sum("logp").alias("s"), F.count(F.lit(1)).alias("k")
-    )
-    scored = hits.join(labels, "label").join(n_words, "key").select(
-        "key", "label",
-        (F.col("prior") + F.col("s") + (F.col("n") - F.col("k")) * F.col("unseen")).alias("score"),
-    )
-    # Softmax over the scored labels of each business: a window per
-    # business, holding at most the number of labels.
-    by_key = Window.partitionBy("key")
-    probs = scored.withColumn("_m", F.max("score").over(by_key)).withColumn(
-        "_e", F.exp(F.col("score") - F.col("_m"))
-    ).withColumn("_z", F.sum("_e").over(by_key))
-    best = probs.groupBy("key").agg(
-        F.max(F.struct("score", F.col("label"), (F.col("_e") / F.col("_z")).alias("p"))).alias("b")
-    )
+    n_blocks = unlabelled.count() // block_size + 1
+    w = words(unlabelled, text_cols).where("key is not null").withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+    scores = word_scores.join(labels.select("label", "prior", "unseen"), "label")
+    asked = w.select(F.col("block").alias("block"), F.col("word").alias("word")).distinct()
+    needed = asked.join(scores, "word").select("block", "word", "label", "logp", "prior", "unseen")
+    key_type = unlabelled.schema["key"].dataType.simpleString()
+    best = w.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(_best_labels, f"key {key_type}, label string, p double")
     fallback = labels.orderBy(F.col("docs").desc(), F.col("label")).limit(1).select(
         F.col("label").alias("_fl"), F.exp("prior").alias("_fp"), F.lit(1).alias("_j")
     )
     out = unlabelled.select("key").join(best, "key", "left").withColumn("_j", F.lit(1)).join(fallback, "_j")
     return out.select(
         "key",
-        F.coalesce(F.col("b.label"), F.col("_fl")).alias("predicted_category"),
-        F.coalesce(F.col("b.p"), F.col("_fp")).cast("double").alias("confidence"),
+        F.coalesce(F.col("label"), F.col("_fl")).alias("predicted_category"),
+        F.coalesce(F.col("p"), F.col("_fp")).cast("double").alias("confidence"),
     )
 
 

@@ -4,10 +4,11 @@ against brute-force Python on small data."""
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections import Counter
 
-from bizlist.operators import approx, clusters
+from bizlist.operators import approx, category_model, clusters, linkage, similarity
 from bizlist.plans import analysis_jobs, merge_jobs
 from bizlist.plans.inputs import repaired_entities
 
@@ -123,3 +124,20 @@ def test_category_model_beats_baseline(spark, small_dir):
     assert stats["accuracy"] >= stats["baseline"] + 0.10
     preds = analysis_jobs.predict_missing_categories(spark, small_dir).collect()
     assert all(0.0 <= p.confidence <= 1.0 and p.predicted_category for p in preds)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_category_scores_stay_in_their_block(spark):
+    schema = "key string, name string, label string"
+    labelled = spark.createDataFrame([("a", "pain chaud", "Bakery"), ("b", "pain frais", "Bakery"), ("c", "pain garage", "Garage"), ("d", "auto garage", "Garage")], schema)
+    asked = spark.createDataFrame([("1", "pain"), ("2", "garage auto"), ("3", "pain pain inconnu"), ("4", "inconnu"), ("5", None)], "key string, name string")
+    model = category_model.train(labelled, ["name"])
+    found = category_model.predict(asked, model, ["name"], block_size=2)
+    assert not re.search(r"hashpartitioning\(key#\w+, label#", plan_of(found))
+    rows = {r.key: (r.predicted_category, round(r.confidence, 9)) for r in found.collect()}
+    # Four words in each label, five different ones: "pain" is 3/9 and 2/9.
+    assert rows["1"] == ("Bakery", 0.6) and rows["3"] == ("Bakery", round(9 / 13, 9))
+    assert rows["2"] == ("Garage", 1.0) and rows["4"] == rows["5"] == ("Bakery", 0.5)

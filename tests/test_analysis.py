@@ -130,6 +130,15 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_link_candidates_are_not_shuffled(spark):
+    columns = {c: "" for c in ("tel2", "tel3", "tel4", "mail", "web2", "web3", "web4", "siret")}
+    rows = [{"key": f"k{i}", "cp_repaired": "13001", "name": "Café du Port", "address": "1 quai", "tel1": "0400000000", "web1": "port.example", **columns} for i in range(4)]
+    pairs = linkage.candidate_pairs(linkage.compared_fields(spark.createDataFrame(rows)))
+    # Each pair shares six blocks and is there once.
+    assert pairs.count() == 6
+    assert "Exchange" not in plan_of(pairs).split("Join")[0]
+
+
 def test_category_scores_stay_in_their_block(spark):
     schema = "key string, name string, label string"
     labelled = spark.createDataFrame([("a", "pain chaud", "Bakery"), ("b", "pain frais", "Bakery"), ("c", "pain garage", "Garage"), ("d", "auto garage", "Garage")], schema)

@@ -7,7 +7,8 @@ index is at least ``t`` must share a trigram among the first
 ``|s| - ceil(t·|s|) + 1`` of each.  Joining on (postcode, prefix trigram)
 therefore finds every qualifying pair while the common trigrams, which
 would pair everything with everything, stay out of the join; exact
-similarity is then computed for the candidates only.
+similarity is then computed for the candidates only, where they are joined: a
+pair counts at the first trigram it shares, so pairs are never shuffled.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def similar_names(entities: DataFrame, threshold_num: int = 4, threshold_den: in
     """Pairs of businesses with the same repaired postcode whose name
     trigram sets have a Jaccard index of at least ``num/den``.
 
-    ``entities`` has ``key, name, cp_repaired``.  Returns ``key_a, key_b,
+    ``entities`` has ``key, name, cp_repaired``, one row for each ``key``.  Returns ``key_a, key_b,
     cp, similarity`` with ``key_a < key_b``.
     """
     base = trigram_sets(
@@ -54,22 +55,22 @@ def similar_names(entities: DataFrame, threshold_num: int = 4, threshold_den: in
     ranked = tokens.groupBy("key", "cp", "grams").agg(
         F.array_sort(F.collect_list(F.struct("f", "g"))).alias("ordered")
     )
-    prefixes = ranked.select(
-        "key", "cp", "grams",
-        F.explode(F.slice(F.transform("ordered", lambda s: s["g"]), 1, prefix_len)).alias("g"),
-    )
+    ranked = ranked.select("key", "cp", F.transform("ordered", lambda s: s["g"]).alias("grams"))
+    prefixes = ranked.select("key", "cp", "grams", F.explode(F.slice("grams", 1, prefix_len)).alias("g"))
     a = prefixes.select(F.col("key").alias("key_a"), "cp", "g", F.col("grams").alias("ga"))
     b = prefixes.select(F.col("key").alias("key_b"), "cp", "g", F.col("grams").alias("gb"))
     cand = a.join(b, ["cp", "g"]).where(F.col("key_a") < F.col("key_b"))
-    cand = cand.dropDuplicates(["key_a", "key_b"])
     # Size filter: a Jaccard index >= t needs |small| >= t·|large|.
     sa, sb = F.size("ga"), F.size("gb")
     cand = cand.where(
         F.least(sa, sb) * threshold_den >= F.greatest(sa, sb) * threshold_num
     )
-    inter = F.size(F.array_intersect("ga", "gb"))
-    union = F.size(F.array_union("ga", "gb"))
-    scored = cand.select("key_a", "key_b", "cp", inter.alias("_i"), union.alias("_u"))
+    # The intersection keeps the global order.  Its first trigram is in both
+    # prefixes if any shared one is, so each pair is found there once.
+    shared = F.array_intersect("ga", "gb")
+    cand = cand.where(shared[0] == F.col("g"))
+    inter = F.size(shared)
+    scored = cand.select("key_a", "key_b", "cp", inter.alias("_i"), (sa + sb - inter).alias("_u"))
     return scored.where(F.col("_i") * threshold_den >= F.col("_u") * threshold_num).select(
         "key_a", "key_b", "cp", (F.col("_i") / F.col("_u")).cast("double").alias("similarity")
     )

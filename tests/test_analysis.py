@@ -130,6 +130,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pairs_are_not_shuffled(spark):
+    names = spark.createDataFrame([(f"k{i}", "Boulangerie du Port", "13001") for i in range(4)], "key string, name string, cp_repaired string")
+    similar = similarity.similar_names(names)
+    assert similar.count() == 6
+    assert "Exchange" not in plan_of(similar).split("Join")[0]
+
+
 def test_link_candidates_are_not_shuffled(spark):
     columns = {c: "" for c in ("tel2", "tel3", "tel4", "mail", "web2", "web3", "web4", "siret")}
     rows = [{"key": f"k{i}", "cp_repaired": "13001", "name": "Café du Port", "address": "1 quai", "tel1": "0400000000", "web1": "port.example", **columns} for i in range(4)]

@@ -32,11 +32,20 @@ def contact_edges(keyed: DataFrame) -> DataFrame:
     )
 
 
+def linking_edges(edges: DataFrame) -> DataFrame:
+    """The same links with the smallest id of each contact value in its place.
+
+    Values of a single id link nothing and are left out, and the phones and
+    sites of one business mostly become one edge."""
+    hubs = edges.groupBy("value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return edges.join(hubs, "value").select("id", F.col("hub").alias("value")).distinct()
+
+
 def connected_clusters(keyed: DataFrame) -> DataFrame:
     """``id, cluster, size``: the smallest id of each id's component and the
     component's number of ids.  Ids without edges are clusters of one."""
     ids = keyed.select("id").distinct()
-    edges = materialize(contact_edges(keyed), "cluster-edges")
+    edges = materialize(linking_edges(materialize(contact_edges(keyed), "contact-edges")), "cluster-edges")
     labels = materialize(ids.select("id", F.col("id").alias("label")), "cluster-labels")
     while True:
         value_labels = edges.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))

@@ -157,3 +157,8 @@ def test_category_scores_stay_in_their_block(spark):
     # Four words in each label, five different ones: "pain" is 3/9 and 2/9.
     assert rows["1"] == ("Bakery", 0.6) and rows["3"] == ("Bakery", round(9 / 13, 9))
     assert rows["2"] == ("Garage", 1.0) and rows["4"] == rows["5"] == ("Bakery", 0.5)
+
+
+def test_only_shared_contacts_link(spark):
+    edges = spark.createDataFrame([("a", "p:1"), ("b", "p:1"), ("a", "w:x"), ("b", "w:x"), ("b", "p:2"), ("c", "p:2"), ("d", "p:3")], "id string, value string")
+    assert sorted(map(tuple, clusters.linking_edges(edges).collect())) == [("a", "a"), ("b", "a"), ("b", "b"), ("c", "b")]

@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
+from bizlist.operators import html_fields
 from bizlist.operators import pages as ops
 
 
@@ -113,3 +115,13 @@ def test_chain_with_cycle_and_missing(spark):
     )
     got = {r.search: (r.pages, r.last_page_no, r.ending) for r in ops.pagination_chains(fields).collect()}
     assert got == {"long": (5, 5, "end"), "loop": (2, 2, "cycle"), "gap": (1, 1, "missing")}
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    n = 2 * html_fields.PAGES_AT_ONCE + 1
+    texts = {c: ["mw"] * n for c in ("profile", "search", "partition_id", "url", "html")}
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), **texts, "page_no": [1] * n})
+    for parse in (html_fields.detail_batches, html_fields.result_batches):
+        parsed = list(parse([batch]))
+        assert [b.num_rows for b in parsed] == [html_fields.PAGES_AT_ONCE] * 2 + [1]
+        assert [i for b in parsed for i in b["page_id"].to_pylist()] == list(range(n))

@@ -10,7 +10,8 @@ import random
 from bizlist.operators import category_hints, export_checks, linkage, merge, positions, provenance, stable_slugs
 from bizlist.operators.coverage import harvest_sessions
 from bizlist.operators.publish import assign_slugs
-from bizlist.sources.tables import ENTITY_FIELDS, LISTING_FIELDS
+from bizlist.plans.inputs import merge_inputs
+from bizlist.sources.tables import ATTRIBUTE_FIELDS, ENTITY_FIELDS, LISTING_FIELDS
 from pyspark.sql import functions as F
 
 COMPARED = ["key", "cp_repaired", "name", "address", "tel1", "tel2", "tel3", "tel4", "mail", "web1", "web2", "web3", "web4", "siret"]
@@ -182,3 +183,17 @@ def test_branches_of_shared_keys_stay_apart(spark):
     assert all(found["own", ""][c] == merged["own"][c] for c in ENTITY_FIELDS)
     part = merge.merge_entities(keyed.where("key = 'phone' and name = 'Shop 3'")).first()
     assert all(found["phone", "shop-3|lyon"][c] == part[c] for c in ENTITY_FIELDS)
+
+
+def test_some_sources_of_stored_inputs_are_not_keyed_again(spark, tmp_path):
+    files = [f"pj{{}}_term{i}.csv" for i in range(4)]
+    listings = [(f.format("A"), str(n), f"Name {n}", *[""] * 8, f"019900000{n}", *[""] * 11) for f in files for n in range(3)]
+    attributes = [(f.format("B"), str(n), "Fax", "", f"{f} {n}", "") for f in files for n in range(4)]
+    for name, rows, fields in (("extract_listings", listings, LISTING_FIELDS), ("extract_attributes", attributes, ATTRIBUTE_FIELDS)):
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["source_file", *fields])).write.parquet(str(tmp_path / f"{name}.parquet"))
+    whole = merge_inputs(spark, str(tmp_path))
+    some, stored = whole.of_sources("source_id < 2"), whole.written().of_sources("source_id < 2")
+    assert stored.written_attributes is not None
+    for a, b, n in ((some.keyed, stored.keyed, 6), (some.keyed_attributes(), stored.keyed_attributes(), 8)):
+        rows = sorted(a.collect())
+        assert len(rows) == n and rows == sorted(b.select(a.columns).collect())
